@@ -456,7 +456,7 @@ def invoice_cycle_backfill(
     lines = invoice_cycle_lines(t, sets)
     target = target or shared_work_dir(spark, "invoice_cycle_backfill")
     deliver(lines, target, partition_by=("cycle_invoice_date",))
-    return read_delivered(spark, target).select(*lines.columns)
+    return read_delivered(spark, target, lines.schema).select(*lines.columns)
 
 
 # Documents

@@ -18,6 +18,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
@@ -56,12 +57,16 @@ def latest_delivery(spark: SparkSession, target: str) -> str | None:
     return None if row is None else _attempt_path(target, row["attempt"])
 
 
-def read_delivered(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of the newest complete delivery under `target`."""
+def read_delivered(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the newest complete delivery under `target`. Given the
+    written schema, partition columns keep their types (a partition value in
+    a folder name would otherwise be inferred, e.g. as a time zone aware
+    timestamp)."""
     path = latest_delivery(spark, target)
     if path is None:
         raise FileNotFoundError(f"no complete delivery under {target}")
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
