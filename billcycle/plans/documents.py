@@ -33,7 +33,10 @@ XSI = "http://www.w3.org/2001/XMLSchema-instance"
 DOCUMENT_OPEN = f'<InvoiceCurrentLineItemss xmlns:xsi="{XSI}"><InvoiceCurrentLineItems>'
 DOCUMENT_CLOSE = "</InvoiceCurrentLineItems></InvoiceCurrentLineItemss>"
 
-DEFAULT_FANOUT = 16
+# Hash buckets per run in the first gathering stage. A run gathers at most
+# this many chunks in the second stage, and a run with very many lines (one
+# hot account can own a tenth of all rows) is cut into this many parts.
+DEFAULT_FANOUT = 1024
 
 
 def _element(*attrs: Column) -> Column:
