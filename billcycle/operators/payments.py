@@ -31,7 +31,7 @@ from billcycle.operators.predicates import (
     installment_allocation,
     transferred_out,
 )
-from billcycle.operators.runs import RUN_KEY
+from billcycle.operators.runs import RUN_KEY, activity_envelope
 from billcycle.sources.tables import BillingTables
 
 _ALLOCATION_OUT = ("allocation_id", "destination_id", "amount")
@@ -41,7 +41,8 @@ def transferred_allocations(t: BillingTables, runs: DataFrame) -> DataFrame:
     """Installment allocations that each run's account transferred out in the
     period: one row per (run, allocation)."""
     pa = t.payment_allocations
-    transfers = pa.join(runs, pa["account_id"] == runs["run_account_id"]).where(
+    expiring = pa.where(activity_envelope(runs, F.col("expired_at")))
+    transfers = expiring.join(runs, expiring["account_id"] == runs["run_account_id"]).where(
         activity_in_period(F.col("expired_at"))
         & transferred_out(F.col("expiration_reason"))
         & F.col("transferred_from_id").isNotNull()
@@ -68,7 +69,7 @@ def period_payment_reversals(t: BillingTables, runs: DataFrame) -> DataFrame:
     canonical spelling (upper case, no trailing spaces)."""
     p = t.payments.select("payment_id", "initial_account_id")
     scoped = p.join(runs, p["initial_account_id"] == runs["run_account_id"])
-    r = t.payment_reversals.select(
+    r = t.payment_reversals.where(activity_envelope(runs, F.col("created_at"))).select(
         F.col("payment_id").alias("reversed_payment_id"),
         norm_code("transaction_guid").alias("transaction_guid"),
         F.col("created_at"),

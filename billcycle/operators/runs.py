@@ -127,6 +127,17 @@ def known_runs(runs: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def activity_envelope(runs: DataFrame, c: Column) -> Column:
+    """True when `c` lies in [L, I) of at least one parameter set of `runs`'s
+    span: from the earliest L to the latest I. A pre-filter for payment
+    events, applied to a table before its join with `runs`, so events outside
+    every window are never shuffled; the exact per-run test follows the join.
+    The two bounds are scalar subqueries over `runs`, evaluated once."""
+    lo = runs.select(F.min("last_invoice_date")).scalar()
+    hi = runs.select(F.max("invoice_date")).scalar()
+    return (c >= lo) & (c < hi)
+
+
 def run_table(runs: DataFrame) -> DataFrame:
     """Runs under the published column names (`account_id` for the account)."""
     return runs.select(F.col("run_account_id").alias("account_id"), *RUN_COLS[1:])
