@@ -138,6 +138,15 @@ def activity_envelope(runs: DataFrame, c: Column) -> Column:
     return (c >= lo) & (c < hi)
 
 
+def due_envelope(runs: DataFrame, c: Column) -> Column:
+    """True when the due time `c` lies in (L, I] of at least one parameter
+    set's span: after the earliest L, up to the latest I. The pre-filter
+    counterpart of `activity_envelope` for due dates."""
+    lo = runs.select(F.min("last_invoice_date")).scalar()
+    hi = runs.select(F.max("invoice_date")).scalar()
+    return (c > lo) & (c <= hi)
+
+
 def run_table(runs: DataFrame) -> DataFrame:
     """Runs under the published column names (`account_id` for the account)."""
     return runs.select(F.col("run_account_id").alias("account_id"), *RUN_COLS[1:])

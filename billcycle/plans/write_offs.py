@@ -33,7 +33,7 @@ from billcycle.operators.joins import (
     write_off_reversal_join,
 )
 from billcycle.operators.lookups import global_schedule_code_value
-from billcycle.operators.runs import RUN_KEY
+from billcycle.operators.runs import RUN_KEY, due_envelope
 from billcycle.sources.tables import BillingTables
 
 
@@ -47,8 +47,10 @@ def _r09_test() -> Column:
 
 
 def installment_write_offs(t: BillingTables, runs: DataFrame) -> DataFrame:
-    """R09 lines: one per (run, write-off, installment)."""
-    rows = write_off_join(t, runs).where(_r09_test())
+    """R09 lines: one per (run, write-off, installment). Installments due
+    outside every run's period are dropped before any join."""
+    due = t.item_schedules.where(due_envelope(runs, F.col("installment_date")))
+    rows = write_off_join(t.replace(item_schedules=due), runs).where(_r09_test())
     return rows.groupBy(
         *RUN_KEY,
         "write_off_id",
@@ -91,8 +93,10 @@ def _charge_constants() -> list[Column]:
 
 
 def charge_write_offs(t: BillingTables, runs: DataFrame) -> DataFrame:
-    """R11 lines: one per (run, write-off, charge) for charges due in the period."""
-    rows = charge_write_off_join(t, runs).where(p.due_in_period(F.col("charge_due")))
+    """R11 lines: one per (run, write-off, charge) for charges due in the
+    period. Charges due outside every run's period are dropped before any join."""
+    due = t.charges.where(due_envelope(runs, F.col("installment_date")))
+    rows = charge_write_off_join(t.replace(charges=due), runs).where(p.due_in_period(F.col("charge_due")))
     summed = rows.groupBy(
         *RUN_KEY,
         "write_off_id",
