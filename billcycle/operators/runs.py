@@ -147,6 +147,14 @@ def due_envelope(runs: DataFrame, c: Column) -> Column:
     return (c > lo) & (c <= hi)
 
 
+def due_not_before_periods(runs: DataFrame, c: Column) -> Column:
+    """True when the due time `c` is not before the earliest L or I of any
+    run: a pre-filter for rules that bill only installments due from the
+    last invoice date on."""
+    lo = runs.select(F.min(F.least("last_invoice_date", "invoice_date"))).scalar()
+    return c >= lo
+
+
 def run_table(runs: DataFrame) -> DataFrame:
     """Runs under the published column names (`account_id` for the account)."""
     return runs.select(F.col("run_account_id").alias("account_id"), *RUN_COLS[1:])

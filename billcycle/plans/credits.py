@@ -29,7 +29,7 @@ from billcycle.functions.codes import norm_code
 from billcycle.functions.money import neg_sum_money
 from billcycle.operators import predicates as p
 from billcycle.operators.joins import credit_join
-from billcycle.operators.runs import RUN_KEY
+from billcycle.operators.runs import RUN_KEY, due_not_before_periods
 from billcycle.operators.tagging import select_tests, tag_rules
 from billcycle.sources.tables import BillingTables
 
@@ -80,7 +80,10 @@ def credit_rows(t: BillingTables, runs: DataFrame, rules: tuple[str, ...] | None
     """
     tests = select_tests(credit_tests(), rules)
     active = t.credit_allocations.where(p.active_credit(F.col("allocation_status")))
-    tagged = tag_rules(credit_join(t, runs, active), tests)
+    # every credit rule bills installments due at L or later: older ones are
+    # dropped before the join
+    due = t.item_schedules.where(due_not_before_periods(runs, F.col("installment_date")))
+    tagged = tag_rules(credit_join(t.replace(item_schedules=due), runs, active), tests)
     return tagged.groupBy(
         "rule_id",
         *RUN_KEY,
