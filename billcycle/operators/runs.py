@@ -127,23 +127,27 @@ def known_runs(runs: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _period_span(runs: DataFrame) -> tuple[Column, Column]:
+    """The earliest L and the latest I over all runs, as scalar subqueries
+    over `runs` that Spark evaluates once per query."""
+    return (
+        runs.select(F.min("last_invoice_date")).scalar(),
+        runs.select(F.max("invoice_date")).scalar(),
+    )
+
+
 def activity_envelope(runs: DataFrame, c: Column) -> Column:
-    """True when `c` lies in [L, I) of at least one parameter set of `runs`'s
-    span: from the earliest L to the latest I. A pre-filter for payment
+    """True when `c` lies in [earliest L, latest I): a pre-filter for payment
     events, applied to a table before its join with `runs`, so events outside
-    every window are never shuffled; the exact per-run test follows the join.
-    The two bounds are scalar subqueries over `runs`, evaluated once."""
-    lo = runs.select(F.min("last_invoice_date")).scalar()
-    hi = runs.select(F.max("invoice_date")).scalar()
+    every window are never shuffled; the exact per-run test follows the join."""
+    lo, hi = _period_span(runs)
     return (c >= lo) & (c < hi)
 
 
 def due_envelope(runs: DataFrame, c: Column) -> Column:
-    """True when the due time `c` lies in (L, I] of at least one parameter
-    set's span: after the earliest L, up to the latest I. The pre-filter
-    counterpart of `activity_envelope` for due dates."""
-    lo = runs.select(F.min("last_invoice_date")).scalar()
-    hi = runs.select(F.max("invoice_date")).scalar()
+    """True when the due time `c` lies in (earliest L, latest I]: the
+    pre-filter counterpart of `activity_envelope` for due dates."""
+    lo, hi = _period_span(runs)
     return (c > lo) & (c <= hi)
 
 
