@@ -24,10 +24,19 @@ def round_to_minute(value: datetime) -> datetime:
 
 
 def round_to_minute_col(c: Column) -> Column:
-    """Column form of `round_to_minute` for timestamp_ntz columns."""
-    micros = F.unix_micros(c.cast("timestamp")) + F.lit(30_001_000)
-    floored = micros - F.pmod(micros, F.lit(60_000_000))
-    return F.timestamp_micros(floored).cast("timestamp_ntz")
+    """Column form of `round_to_minute` for timestamp_ntz columns. The minute
+    is rebuilt from the shifted time's own fields, so the session time zone
+    plays no part (a cast through a zoned timestamp would move wall times
+    that fall in a daylight-saving gap)."""
+    shifted = c.cast("timestamp_ntz") + F.expr("INTERVAL '30.001' SECOND")
+    return F.make_timestamp_ntz(
+        F.year(shifted),
+        F.month(shifted),
+        F.dayofmonth(shifted),
+        F.hour(shifted),
+        F.minute(shifted),
+        F.lit(0),
+    )
 
 
 def iso_text(c: Column) -> Column:
