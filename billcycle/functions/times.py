@@ -41,10 +41,15 @@ def round_to_minute_col(c: Column) -> Column:
 
 def iso_text(c: Column) -> Column:
     """ISO 8601 text of a timestamp_ntz: `T` separator, fractional seconds only
-    when they are not zero (then with as many digits as needed, up to six)."""
-    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.rtrim(F.date_format(c, "SSSSSS"))
-    trimmed = F.regexp_replace(frac, "0+$", "")
+    when they are not zero (then with as many digits as needed, up to six).
+    Built from the time's own fields, so the session time zone plays no part."""
+    seconds = F.date_part(F.lit("SECOND"), c)
+    whole = F.floor(seconds).cast("int")
+    micros = ((seconds - whole) * 1_000_000).cast("int")
+    base = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), whole
+    )
+    trimmed = F.regexp_replace(F.format_string("%06d", micros), "0+$", "")
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.when(trimmed == "", base).otherwise(F.concat(base, F.lit("."), trimmed))
     )
