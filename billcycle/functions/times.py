@@ -23,6 +23,13 @@ def round_to_minute(value: datetime) -> datetime:
     return shifted.replace(second=0, microsecond=0)
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A timestamp_ntz literal holding the wall time `value`. Built from its
+    ISO text: a datetime literal would be read in the driver's local zone and
+    cast back in the session zone, moving it when the two differ."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def round_to_minute_col(c: Column) -> Column:
     """Column form of `round_to_minute` for timestamp_ntz columns. The minute
     is rebuilt from the shifted time's own fields, so the session time zone

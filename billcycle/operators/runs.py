@@ -29,7 +29,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billcycle.functions.times import round_to_minute, round_to_minute_col
+from billcycle.functions.times import ntz_literal, round_to_minute, round_to_minute_col
 
 RUN_KEY: tuple[str, ...] = ("run_account_id", "run_period")
 
@@ -69,7 +69,7 @@ class InvoiceParams:
 
 
 def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _param_columns(params: InvoiceParams, period: int) -> list[Column]:

@@ -14,6 +14,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billcycle.functions.times import ntz_literal
 from billcycle.operators.runs import InvoiceParams, invoice_runs
 from billcycle.plans.invoice import PUBLISHED_COLS, invoice_lines
 from billcycle.sources.tables import BillingTables
@@ -48,7 +49,7 @@ def cycle_params(first_cycle: datetime, cycles: int, service_charge: int = 10) -
 def invoice_cycle_lines(t: BillingTables, sets: Sequence[InvoiceParams]) -> DataFrame:
     """Invoice lines of every cycle, each tagged with its invoice date."""
     runs = invoice_runs(t.billing_accounts, list(sets))
-    dates = F.array(*[F.lit(p.rounded().invoice_date).cast("timestamp_ntz") for p in sets])
+    dates = F.array(*[ntz_literal(p.rounded().invoice_date) for p in sets])
     lines = invoice_lines(t, runs)
     return lines.select(
         F.element_at(dates, (F.col("run_period") + 1).cast("int")).alias("cycle_invoice_date"),

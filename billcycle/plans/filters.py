@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from billcycle.functions.codes import receivable_source_type as source_type_of
 from billcycle.functions.codes import reversal_date, reversal_type_code
 from billcycle.functions.money import money, billable_amount, open_amount
+from billcycle.functions.times import ntz_literal
 from billcycle.operators import predicates as p
 from billcycle.operators.runs import InvoiceParams
 from billcycle.sources.tables import BillingTables
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _bounds(params: InvoiceParams) -> tuple[Column, Column, Column]:

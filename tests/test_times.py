@@ -57,3 +57,24 @@ def test_iso_text(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2024-05-06T01:00:00", "2024-05-06T01:00:00.38", "2024-03-10T02:30:10.005", None]
+
+
+def test_literals_keep_their_wall_time_when_driver_and_session_zones_differ(spark, monkeypatch):
+    import time
+
+    from billcycle.functions.times import ntz_literal
+    from billcycle.operators.runs import EXAMPLE_PERIOD, invoice_runs
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        (row,) = spark.range(1).select(ntz_literal(datetime(2024, 2, 6)).alias("t")).collect()
+        accounts = spark.createDataFrame([(1,)], "account_id bigint")
+        (run,) = invoice_runs(accounts, EXAMPLE_PERIOD).collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert row["t"] == datetime(2024, 2, 6)
+    assert run["last_invoice_date"] == datetime(2024, 2, 6)
+    assert run["last_produced_at"] == datetime(2024, 2, 6, 0, 44)
+    assert run["run_ts"] == datetime(2024, 5, 6, 1, 0)
