@@ -6,10 +6,13 @@ Each takes a Spark session and the folder that holds `documents.parquet`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billcycle.llm.near_duplicates import near_duplicates
+from billcycle.llm.packing import packed, token_pieces
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -20,3 +23,10 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Documents linked by 85 % or more common 3-word shingles; the first of each group is kept."""
     groups = near_duplicates(_table(spark, source, "documents"), shingle_words=3, similarity=0.85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    pieces = token_pieces(_table(spark, source, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
