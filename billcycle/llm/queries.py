@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billcycle.llm.decontamination import contamination
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
 
@@ -30,3 +31,17 @@ def packed_sequences(spark: SparkSession, source: str, tokenizer_folder: str | N
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(_table(spark, source, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
     return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Documents with passages of 13 or more words of a benchmark, from 5 % of their words on contaminated."""
+    found = contamination(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+        "spans",
+    )
