@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billcycle.llm.decontamination import contamination
+from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
 
@@ -45,3 +46,12 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's lines before and after those are dropped that an earlier document has."""
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    index = LineIndex(spark)
+    index.insert(docs)
+    left = without_shared_lines(docs, index)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
