@@ -15,6 +15,7 @@ from billcycle.llm.decontamination import contamination
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
+from billcycle.llm.web_archive import read_archives, write_archives
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -55,3 +56,11 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     index.insert(docs)
     left = without_shared_lines(docs, index)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's record, as read back from the archives that the pages are written to."""
+    records = read_archives(write_archives(_table(spark, source, "pages")))
+    return records.select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "path", "place"
+    )
