@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billcycle.llm import quality_classifier, quality_rules
 from billcycle.llm.decontamination import contamination
+from billcycle.llm.license_scan import license_notices
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
+from billcycle.llm.url_filter import judged_urls
 from billcycle.llm.web_archive import read_archives, write_archives
 
 
@@ -64,3 +67,49 @@ def page_archives(spark: SparkSession, source: str) -> DataFrame:
     return records.select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "path", "place"
     )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """A quality score for every document. A third of the labels, by a checksum of doc_id, is held out for testing."""
+    docs, labels = _table(spark, source, "documents"), _table(spark, source, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_classifier.fit(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scores = quality_classifier.scored(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it passes them all."""
+    verdicts = quality_rules.judged(quality_rules.measured(_table(spark, source, "documents")))
+    base_failed = quality_rules.RULES["few_words"]() | quality_rules.RULES["repeated_phrases"]()
+    return verdicts.select(
+        *[c for c in verdicts.columns if c not in ("text", "failed_rule")],
+        base_failed.alias("base_failed"),
+        F.col("failed_rule").isNull().alias("kept"),
+        "failed_rule",
+    )
+
+
+#: Whole domains and sections of sites that are known to be wanted or not.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's address, allowed or blocked by a rule or by its template's record."""
+    return judged_urls(_table(spark, source, "pages"), URL_RULES)
+
+
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """The licence notices of every document, an empty list for most."""
+    docs = _table(spark, source, "documents")
+    found = license_notices(docs).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("license_id", "containment", "word"))).alias("licenses")
+    )
+    none = F.array().cast("array<struct<license_id:string,containment:double,word:int>>")
+    return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("licenses", none).alias("licenses"))
