@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billcycle.llm import quality_classifier, quality_rules
+from billcycle.llm import language_model, quality_classifier, quality_rules
 from billcycle.llm.decontamination import contamination
 from billcycle.llm.license_scan import license_notices
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
+from billcycle.llm.storage import saved
 from billcycle.llm.url_filter import judged_urls
 from billcycle.llm.web_archive import read_archives, write_archives
 
@@ -113,3 +114,11 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
     )
     none = F.array().cast("array<struct<license_id:string,containment:double,word:int>>")
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("licenses", none).alias("licenses"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like all documents."""
+    docs = _table(spark, source, "documents")
+    good = _table(spark, source, "labels").where("quality = 1").select("doc_id")
+    target = saved(docs.select("doc_id", "text").join(good, "doc_id", "left_semi").select("text"), "target")
+    return language_model.scored(docs, language_model.fit(docs, target))
