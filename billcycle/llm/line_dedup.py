@@ -116,7 +116,7 @@ def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     document that repeats a line within itself keeps or loses all of them.
     Needs a unique `doc_id`; other columns are returned as they are.
     """
-    shared = index.shared_lines()
+    shared = saved(index.shared_lines(), "shared-lines")  # written, so that Spark can split a line that many documents hold
     held = index.spark.read.schema(_KEYS).parquet(*[f"{index.path}/changes-{v}" for v in range(1, index.version + 1)])
     drops = (
         held.join(shared, KEY)
