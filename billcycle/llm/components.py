@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest one. Links only ever meet in
     shuffles; each round is written to the shared folder, which cuts lineage.
     """
+    # what is joined is written first, so that Spark can split the links of a node with very many
     links = saved(_oriented(links.select("a", "b")), "links")
     before = None
     while True:
@@ -37,11 +38,11 @@ def _oriented(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
     return _oriented(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = saved(links.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _oriented(moved.unionByName(least.select("a", F.col("m").alias("b"))))

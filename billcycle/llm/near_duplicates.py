@@ -62,7 +62,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         ),
         "signatures",
     )
-    same_set = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
+    # tables that are joined are written first: only then can Spark split the rows of a very common key
+    same_set = saved(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "sets-met")
     copies = signed.where("n_shingles > 0").join(same_set, ["set_a", "set_b"]).where("doc_id <> first_id")
     pairs = saved(_candidates(signed.join(same_set, signed.doc_id == same_set.first_id, "left_semi"), similarity), "candidates")
     links = _confirmed(docs, pairs, shingle_words, similarity).unionByName(
@@ -83,7 +84,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity:
 def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
     """Pairs `a` < `b` of a bucket's member and centre whose set sizes allow the similarity."""
     rows = signed.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    crowds = rows.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowds = saved(rows.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
     rows = saved(rows.join(crowds, "bucket"), "buckets")
     company = rows.groupBy("doc_id").agg(F.sum("crowd").alias("company"))
     rows = rows.join(company, "doc_id")
@@ -92,7 +93,9 @@ def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
         F.max_by(member, F.struct("company", -F.col("doc_id"))).alias("c"),
         *[F.min_by(member, F.xxhash64("doc_id", "bucket", F.lit(i))).alias(f"c{i}") for i in range(PICKED)],
     )
-    centres = centres.select("bucket", F.array_distinct(F.array("c", *[f"c{i}" for i in range(PICKED)])).alias("centres"))
+    centres = saved(
+        centres.select("bucket", F.array_distinct(F.array("c", *[f"c{i}" for i in range(PICKED)])).alias("centres")), "centres"
+    )
     met = rows.select("bucket", "doc_id", "n").join(centres, "bucket")
     met = met.select("doc_id", "n", F.explode("centres").alias("c")).where(
         (F.col("doc_id") != F.col("c.doc_id")) & (F.least("n", "c.n") >= F.greatest("n", "c.n") * (similarity - 1e-9))
