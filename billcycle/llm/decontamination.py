@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billcycle.llm.storage import sent_if_small
 from billcycle.llm.words import LETTERS_AND_DIGITS, hashed_words, in_slices
 
 #: Words of the benchmark that are sent to the tasks at once: about 100 MB.
@@ -80,7 +81,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
     """The rows of `docs` that are not contaminated."""
     bad = contamination(docs, benchmark, window, share).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(bad, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _merged(spans: str) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.llm.components import connected_components
-from billcycle.llm.storage import saved
+from billcycle.llm.storage import saved, sent_if_small
 from billcycle.llm.words import NOT_SPACE, hashed_words, in_slices, mixed, shingles
 
 ROWS_PER_BAND = 5
@@ -77,8 +77,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of `docs` whose doc_id is the smallest of its component."""
-    groups = near_duplicates(docs, shingle_words, similarity)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates(docs, shingle_words, similarity).where("doc_id <> component_id").select("doc_id")
+    return docs.join(sent_if_small(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
@@ -105,7 +105,7 @@ def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     sets = saved(
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .join(needed, "doc_id", "left_semi")

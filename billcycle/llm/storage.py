@@ -5,6 +5,10 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers each that may be sent to every task: about 50 MB.
+SENT_ROWS = 1_000_000
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -22,3 +26,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_folder(spark, name)}/{name}.parquet"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, name: str) -> DataFrame:
+    """`df`, a table of ids, computed once for a join with large rows. Up to
+    `SENT_ROWS` rows are sent to every task, so that the large rows stay where
+    they are; with more, Spark shuffles both sides."""
+    df = saved(df, name)
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df

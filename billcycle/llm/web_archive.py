@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billcycle.llm.storage import saved, work_folder
+from billcycle.llm.storage import saved, sent_if_small, work_folder
 from billcycle.llm.words import in_slices
 
 #: Payloads of fewer bytes are written again instead of referred to.
@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     last = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     again = sums.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
     writer = partial(_write, folder=folder or work_folder(pages.sparkSession, "archives"), date=date)
-    return saved(pages.join(again, "page_id", "left").mapInArrow(writer, ARCHIVES), "archives")
+    return saved(pages.join(sent_if_small(again, "revisits"), "page_id", "left").mapInArrow(writer, ARCHIVES), "archives")
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
