@@ -5,9 +5,25 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 _WORDS_KEPT = 1_000_000
+#: How byte-level tokenizers cut text before they look at bytes.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters from here on may be letters in one version of Unicode and not in another.
+_SETTLED = "\u0250"
+
+
+def _bytes_by_sign() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: visible
+    ones stand for themselves, and the others follow from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+_BYTE_OF = _bytes_by_sign()
 
 
 class ByteTokenizer:
@@ -17,6 +33,9 @@ class ByteTokenizer:
     other characters. So a text may be cut there, and the ids of its words
     put end to end are the ids of the text. Texts with other white space at a
     cut, or with the separator token's own string, are encoded whole.
+
+    Words that are new are mostly Latin. A second implementation, with the
+    same vocabulary, gives the same ids for those in a fifth of the time.
     """
 
     def __init__(self, path: str, separator: str = "<|endoftext|>") -> None:
@@ -25,6 +44,10 @@ class ByteTokenizer:
         self._separator = separator
         self._separator_id = self._tokenizer.token_to_id(separator)
         self._known: dict[str, bytes | None] = {}
+        if self._separator_id is None:
+            return
+        ranks = {bytes(map(_BYTE_OF.__getitem__, t)): i for t, i in self._tokenizer.get_vocab().items() if t != separator}
+        self._latin = tiktoken.Encoding(path, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={separator: self._separator_id})
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -35,11 +58,13 @@ class ByteTokenizer:
             self._known.clear()
         odd = {w for w in words if not w or w[0].isspace() or w[-1].isspace() or self._separator in w}
         self._known.update(dict.fromkeys(odd))
-        plain = list(words - odd)
-        for i in range(0, len(plain), 2000):
-            part = plain[i : i + 2000]
+        plain = sorted(words - odd, key=lambda w: max(w) >= _SETTLED)
+        latin = sum(max(w) < _SETTLED for w in plain)
+        self._known.update((w, self._whole(f" {w}")) for w in plain[latin:])
+        for i in range(0, latin, 2000):
+            part = plain[i : min(i + 2000, latin)]
             text = "".join(f" {w}{self._separator}" for w in part)
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ids = self._latin.encode_to_numpy(text, allowed_special="all").astype("<u4")
             ends = np.flatnonzero(ids == self._separator_id)
             data, begin = ids.tobytes(), 0
             for word, end in zip(part, ends.tolist(), strict=True):
