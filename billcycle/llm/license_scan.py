@@ -83,7 +83,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     for word in sorted({_anchor(w) for w in templates.values()}):
         anchored |= F.contains(lower, F.lit(word))
     words = F.filter(F.split(lower, r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    texts = docs.where(anchored).select("doc_id", words.alias("words")).where(F.size("words") >= SHINGLE)
+    texts = docs.where(anchored).select("doc_id", words.alias("words"))
     runs = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - (SHINGLE - 1), F.lit(0))), lambda _, i: F.concat_ws(" ", F.slice("words", i + 1, SHINGLE))
     )
@@ -97,7 +97,8 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
         [(k, 2 * len(w), _shingles(w)) for k, w in templates.items()], "license_id string, size int, shingles array<string>"
     )
     known = known.withColumn("known_minima", _minima("shingles", count))
-    found = texts.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*").withColumn("minima", _minima("runs", count))
+    # explode() would make Spark test the windows of all texts, those without an anchor included
+    found = texts.select("doc_id", F.explode_outer(windows).alias("w")).select("doc_id", "w.*").withColumn("minima", _minima("runs", count))
     common = F.size(F.array_intersect("runs", "shingles"))
     # the notices are a list that the caller holds, so they fit in every task
     return (
