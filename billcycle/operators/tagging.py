@@ -5,7 +5,8 @@ filters. Instead of joining once per rule, the family joins once, keeps the
 rows that pass at least one rule, and tags each row with the id of every
 rule it passes (`explode` of the matching ids). A row that passes two rules
 is billed twice, once per rule, exactly as two separate rule queries would
-bill it. A test that evaluates to NULL fails.
+bill it. A test that evaluates to NULL fails, as NULL does in any filter; the
+tests are left as they are, so that Spark can push their parts to the scans.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def tag_rules(df: DataFrame, tests: dict[str, Column]) -> DataFrame:
     the rule's id in `rule_id`."""
     if not tests:
         raise ValueError("no rule selected")
-    passes = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in tests.values()])
+    passes = reduce(lambda a, b: a | b, list(tests.values()))
     ids = F.array(*[F.when(c, F.lit(rule)) for rule, c in tests.items()])
     return df.where(passes).withColumn("rule_id", F.explode(F.filter(ids, lambda x: x.isNotNull())))
 

@@ -32,6 +32,11 @@ from billcycle.sources.schema import BILLING_SCHEMAS, STREAMED_TABLES, TABLE_NAM
 from billcycle.sources.tables import BillingTables, conform, read_table
 
 
+#: Files may carry any modification time, as copies and replayed archives do.
+#: Spark would otherwise ignore those a week older than the newest, without an error.
+ANY_AGE = "36500d"
+
+
 def stream_path(source: str, table: str) -> str:
     """Path pattern the file stream source watches for `table` under
     `source`: the `<table>.parquet` file or folder of part files."""
@@ -50,7 +55,11 @@ def land_streams(
     `checkpoints`; running again takes in only what arrived since."""
     queries = []
     for table in tables:
-        rows = spark.readStream.schema(BILLING_SCHEMAS[table]).parquet(stream_path(inbox, table))
+        rows = (
+            spark.readStream.schema(BILLING_SCHEMAS[table])
+            .option("maxFileAge", ANY_AGE)
+            .parquet(stream_path(inbox, table))
+        )
         queries.append(
             rows.writeStream.format("parquet")
             .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{table}")
