@@ -185,11 +185,11 @@ def _runs(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int, int]]:
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, most: int) -> Iterator[pa.RecordBatch]:
     task, seen = TaskContext.get().partitionId(), np.zeros(most + 1, np.int64)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    encode = tokenizer(path).encode
+    encoder = tokenizer(path)
     for batch in in_slices(batches):
         rows = []
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
             ids += end
             n = len(ids) // 4
             cuts = [0, *range(n % most or most, n + 1, most)] if n > most else [0, n]
@@ -199,3 +199,4 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, most: int) -> Iterator
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         names = ["doc_id", "piece", "start", "length", "ids", "task", "number"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+    encoder.forget()  # the process may run other stages next

@@ -8,7 +8,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 500_000
 #: How byte-level tokenizers cut text before they look at bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters from here on may be letters in one version of Unicode and not in another.
@@ -49,6 +49,10 @@ class ByteTokenizer:
         ranks = {bytes(map(_BYTE_OF.__getitem__, t)): i for t, i in self._tokenizer.get_vocab().items() if t != separator}
         self._latin = tiktoken.Encoding(path, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={separator: self._separator_id})
 
+    def forget(self) -> None:
+        """Give back the memory of the words met so far."""
+        self._known.clear()
+
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
