@@ -115,7 +115,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds at most `most` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
