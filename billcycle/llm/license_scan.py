@@ -98,7 +98,12 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     )
     known = known.withColumn("known_minima", _minima("shingles", count))
     # explode() would make Spark test the windows of all texts, those without an anchor included
-    found = texts.select("doc_id", F.explode_outer(windows).alias("w")).select("doc_id", "w.*").withColumn("minima", _minima("runs", count))
+    found = texts.select("doc_id", F.explode_outer(windows).alias("w")).select("doc_id", "w.*")
+    # and only windows with the anchor of a notice of their size need minima
+    text, near = F.concat_ws(" ", "runs"), F.lit(False)
+    for w in templates.values():
+        near |= (F.col("size") == 2 * len(w)) & F.contains(text, F.lit(_anchor(w)))
+    found = found.where(near).withColumn("minima", _minima("runs", count))
     common = F.size(F.array_intersect("runs", "shingles"))
     # the notices are a list that the caller holds, so they fit in every task
     return (
