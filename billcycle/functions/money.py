@@ -42,12 +42,3 @@ def sum_money(c: Column) -> Column:
 
 def neg_sum_money(c: Column) -> Column:
     return money(-F.sum(c))
-
-
-def net_amounts(item_schedules):
-    """Billable and open amount of every installment row (repeated rows kept)."""
-    return item_schedules.select(
-        "schedule_id",
-        money(billable_amount()).alias("billable_amount"),
-        money(open_amount()).alias("open_amount"),
-    )

@@ -3,8 +3,9 @@ holds the twelve billing tables, and returns its result as a DataFrame.
 
 Jobs bill every account of `billing_accounts` for one billing period,
 `EXAMPLE_PERIOD` unless another `InvoiceParams` is given. Jobs that deliver
-files write under `target`, or, when no target is given, into a new folder
-under the cluster's shared `spark.checkpoint.dir`.
+files write under `target`. When none is given, they write to a folder of
+their own under the setting `spark.billcycle.dir`, the same one each time, or,
+where that is unset, to a new folder under the cluster's `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
@@ -16,12 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billcycle.operators import amounts, joins, lookups, payments
-from billcycle.operators.runs import EXAMPLE_PERIOD, InvoiceParams, invoice_runs as bind_runs, run_table
-from billcycle.plans import credits, documents, filters, installments, invoice, quality, service_charge, write_offs
+from billcycle.operators.runs import (
+    EXAMPLE_PERIOD,
+    InvoiceParams,
+    invoice_runs as bind_runs,
+    known_runs,
+    run_table,
+    runs_from_frame,
+)
+from billcycle.plans import (
+    credits,
+    documents,
+    filters,
+    installments,
+    invoice,
+    issued,
+    quality,
+    service_charge,
+    statements,
+    write_offs,
+)
 from billcycle.plans.cycles import cycle_params, invoice_cycle_lines
 from billcycle.plans.what_if import pending_cancel_what_if as what_if
 from billcycle.sinks.delivery import deliver, read_delivered, shared_work_dir
-from billcycle.sources.tables import BillingTables, billing_tables_load as count_tables, load_billing_tables
+from billcycle.sources.tables import (
+    BillingTables,
+    billing_tables_load as count_tables,
+    load_billing_tables,
+    read_table,
+)
 
 
 def _setup(spark: SparkSession, source: str, params: InvoiceParams) -> tuple[BillingTables, DataFrame]:
@@ -416,6 +440,40 @@ def write_invoice_lines(
     return read_delivered(spark, target)
 
 
+def invoice_runs_by_cycle_table(spark: SparkSession, source: str) -> DataFrame:
+    """Invoice lines of every run in the table `billing_runs`: each account on
+    its own dates, fee and switch. Runs of unknown accounts have no lines."""
+    t = load_billing_tables(spark, source)
+    table = read_table(spark, source, "billing_runs").withColumnRenamed("run_id", "run_period")
+    runs = known_runs(runs_from_frame(table), t.billing_accounts)
+    return invoice.invoice_lines(t, runs).select(F.col("run_period").alias("run_id"), *invoice.PUBLISHED_COLS)
+
+
+def mark_invoiced_installments(
+    spark: SparkSession, source: str, target: str | None = None, params: InvoiceParams = EXAMPLE_PERIOD
+) -> DataFrame:
+    """Write the installments as they stand after the invoice run as a new
+    table under `target` and read it back; the ledger itself stays as it is."""
+    marked = issued.mark_invoiced_installments(
+        *_setup(spark, source, params), read_table(spark, source, "issued_invoice_lines")
+    )
+    target = target or shared_work_dir(spark, "mark_invoiced_installments")
+    deliver(marked, target)
+    return read_delivered(spark, target)
+
+
+def issued_invoice_audit(spark: SparkSession, source: str) -> DataFrame:
+    return issued.issued_invoice_audit(
+        load_billing_tables(spark, source), read_table(spark, source, "issued_invoice_lines")
+    )
+
+
+def account_statement_history(
+    spark: SparkSession, source: str, first_cycle: datetime = datetime(2024, 1, 6), cycles: int = 12
+) -> DataFrame:
+    return statements.account_statement_history(load_billing_tables(spark, source), cycle_params(first_cycle, cycles))
+
+
 def account_guard_drops(spark: SparkSession, source: str, params: InvoiceParams = EXAMPLE_PERIOD) -> DataFrame:
     return invoice.account_guard_drops(*_setup(spark, source, params))
 

@@ -7,11 +7,12 @@ first projected to side-qualified names: `item_*` for the bill item,
 for the write-off. Projecting early also prunes the Parquet scans to the
 columns a rule needs.
 
-Joins to `runs` are equi-joins on the account. Period bounds are run
-columns, so they are plain filters after the join; with a single literal
-period Catalyst folds them and pushes them to the scans. A hot account
-(one account owning a large share of rows) meets exactly one run row per
-period, which adaptive skew-join handling splits across tasks.
+Joins to `runs` are equi-joins on the account and come last: with several
+periods a row is multiplied only after the other joins, and only if it passes
+the period's tests, which Spark makes part of that join. With a single
+literal period Catalyst folds the bounds and pushes them to the scans. A hot
+account (one account owning a large share of rows) meets exactly one run row
+per period, which adaptive skew-join handling splits across tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.functions.codes import norm_code, receivable_source_type
-from billcycle.operators.runs import RUN_COLS
 from billcycle.sources.tables import BillingTables
 
 
@@ -109,15 +109,13 @@ def installment_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     or whose item has no term, gives no row. Repeated installment rows stay.
     """
     s = schedules_side(t)
-    scoped = s.join(runs, s["schedule_account_id"] == runs["run_account_id"])
     i = items_side(t)
-    with_item = scoped.join(
-        i,
-        (scoped["schedule_item_id"] == i["item_id"])
-        & (scoped["schedule_account_id"] == i["item_account_id"]),
+    with_item = s.join(
+        i, (s["schedule_item_id"] == i["item_id"]) & (s["schedule_account_id"] == i["item_account_id"])
     )
     terms = terms_side(t)
-    return with_item.join(terms, with_item["item_term_id"] == terms["term_id"])
+    with_term = with_item.join(terms, with_item["item_term_id"] == terms["term_id"])
+    return with_term.join(runs, with_term["schedule_account_id"] == runs["run_account_id"])
 
 
 def credit_join(t: BillingTables, runs: DataFrame, allocations: DataFrame | None = None) -> DataFrame:
@@ -132,13 +130,13 @@ def credit_join(t: BillingTables, runs: DataFrame, allocations: DataFrame | None
         F.col("allocation_status"),
         F.col("amount").alias("allocation_amount"),
     )
-    scoped = c.join(runs, c["allocation_account_id"] == runs["run_account_id"])
     i = items_side(t)
-    with_item = scoped.join(i, scoped["credit_item_id"] == i["item_id"])
+    with_item = c.join(i, c["credit_item_id"] == i["item_id"])
     s = schedules_side(t)
     with_sched = with_item.join(s, with_item["destination_id"] == s["schedule_id"])
     terms = terms_side(t)
-    return with_sched.join(terms, with_sched["schedule_term_id"] == terms["term_id"])
+    with_term = with_sched.join(terms, with_sched["schedule_term_id"] == terms["term_id"])
+    return with_term.join(runs, with_term["allocation_account_id"] == runs["run_account_id"])
 
 
 def write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -157,9 +155,9 @@ def write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     )
     i = items_side(t)
     with_item = matched.join(i, matched["schedule_item_id"] == i["item_id"])
-    scoped = with_item.join(runs, with_item["item_account_id"] == runs["run_account_id"])
     terms = terms_side(t)
-    return scoped.join(terms, scoped["item_term_id"] == terms["term_id"])
+    with_term = with_item.join(terms, with_item["item_term_id"] == terms["term_id"])
+    return with_term.join(runs, with_term["item_account_id"] == runs["run_account_id"])
 
 
 def write_off_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -173,17 +171,17 @@ def write_off_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     matched = reversed_wo.join(s, reversed_wo["source_id"] == s["schedule_id"])
     i = items_side(t)
     with_item = matched.join(i, matched["schedule_item_id"] == i["item_id"])
-    scoped = with_item.join(runs, with_item["item_account_id"] == runs["run_account_id"])
     terms = terms_side(t)
-    return scoped.join(terms, scoped["wo_term_id"] == terms["term_id"])
+    with_term = with_item.join(terms, with_item["wo_term_id"] == terms["term_id"])
+    return with_term.join(runs, with_term["item_account_id"] == runs["run_account_id"])
 
 
 def charge_write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     """Charges of each run's account and the CH write-offs naming them."""
     ch = charges_side(t)
-    scoped = ch.join(runs, ch["charge_account_id"] == runs["run_account_id"])
     w = write_offs_side(t).where(F.col("wo_source_type") == "CH")
-    return scoped.join(w, scoped["charge_id"] == w["source_id"])
+    matched = ch.join(w, ch["charge_id"] == w["source_id"])
+    return matched.join(runs, matched["charge_account_id"] == runs["run_account_id"])
 
 
 def charge_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -191,7 +189,3 @@ def charge_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     cw = charge_write_off_join(t, runs)
     r = reversals_side(t)
     return cw.join(r, cw["write_off_id"] == r["rv_write_off_id"])
-
-
-def run_columns() -> list[str]:
-    return list(RUN_COLS)

@@ -3,8 +3,7 @@
 - `first_schedule_code`: one transaction type per bill item, taken from one
   of its installments (the one with the lowest schedule id).
 - `global_schedule_code`: one transaction type from the whole installment
-  table (again the lowest schedule id), the code installment write-off
-  reversals are described by.
+  table (again the lowest schedule id).
 - `code_descriptions`: one description per code (the smallest stored one;
   NULL only when every stored description is NULL).
 
@@ -15,7 +14,7 @@ are given in canonical spelling (upper case, trailing spaces removed).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.functions.codes import norm_code
@@ -36,11 +35,6 @@ def global_schedule_code(t: BillingTables) -> DataFrame:
     )
 
 
-def global_schedule_code_value(t: BillingTables) -> Column:
-    """`global_schedule_code` as a scalar subquery column."""
-    return global_schedule_code(t).scalar()
-
-
 def code_descriptions(t: BillingTables) -> DataFrame:
     """One row per canonical code: code and one of its stored descriptions."""
     return (

@@ -8,6 +8,7 @@ one cycle is marked invoiced for the next, so a line may recur.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import datetime, time
 
@@ -21,8 +22,9 @@ from billcycle.sources.tables import BillingTables
 
 
 def _add_months(day: datetime, months: int) -> datetime:
-    month0 = day.month - 1 + months
-    return day.replace(year=day.year + month0 // 12, month=month0 % 12 + 1)
+    """The same day `months` later, or the last one of a month that is too short."""
+    year, month = day.year + (day.month - 1 + months) // 12, (day.month - 1 + months) % 12 + 1
+    return day.replace(year=year, month=month, day=min(day.day, monthrange(year, month)[1]))
 
 
 def cycle_params(first_cycle: datetime, cycles: int, service_charge: int = 10) -> list[InvoiceParams]:

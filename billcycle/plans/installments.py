@@ -26,10 +26,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billcycle.functions.codes import norm_code
 from billcycle.functions.money import billable_amount, money, open_amount, sum_money
 from billcycle.operators import predicates as p
 from billcycle.operators.joins import installment_join
-from billcycle.operators.lookups import first_schedule_code
 from billcycle.operators.payments import payment_adjustments
 from billcycle.operators.runs import RUN_KEY
 from billcycle.operators.tagging import select_tests, tag_rules
@@ -88,12 +88,17 @@ def installment_rows(
     policy_term_id (the item's), policy_reference (the item's term),
     installment_date, transaction_amount (the item's original amount),
     transaction_reference, effective_date, receivable_type (the item's),
-    invoice_amount, written_off, redistributed, open_balance.
+    code (the installment's transaction type), invoice_amount, written_off,
+    redistributed, open_balance.
     """
     tests = select_tests(installment_tests(), rules)
-    joined = installment_join(t, runs).where(p.not_manual(F.col("installment_type")))
+    # every rule bills what was never invoiced or was due by the last invoice:
+    # said on its own, this reaches the scan of the installments
+    billable = p.never_invoiced(F.col("first_invoice_id")) | p.due_by_last_invoice(F.col("installment_date"))
+    joined = installment_join(t, runs).where(p.not_manual(F.col("installment_type")) & billable)
     tagged = tag_rules(joined, tests)
     summed = tagged.groupBy(*_group_keys()).agg(
+        F.min(norm_code("schedule_transaction_type")).alias("code"),
         sum_money(billable_amount()).alias("invoice_amount"),
         sum_money(F.col("written_off_amount")).alias("written_off"),
         sum_money(F.col("redistributed_amount")).alias("redistributed"),
@@ -132,12 +137,6 @@ def installment_rows(
     return summed
 
 
-def with_item_codes(rows: DataFrame, t: BillingTables) -> DataFrame:
-    """Attach `code`, the item's first-schedule transaction type."""
-    codes = first_schedule_code(t).withColumnRenamed("item_id", "_code_item_id")
-    return rows.join(codes, rows["item_id"] == codes["_code_item_id"], "left").drop("_code_item_id")
-
-
 _RULE_VIEW = (
     "account_id",
     "schedule_id",

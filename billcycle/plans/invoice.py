@@ -22,14 +22,13 @@ from billcycle.functions.money import money
 from billcycle.operators.lookups import describe_lines
 from billcycle.operators.runs import RUN_KEY
 from billcycle.plans.credits import credit_rows
-from billcycle.plans.installments import installment_rows, with_item_codes
+from billcycle.plans.installments import installment_rows
 from billcycle.plans.service_charge import service_charge_rows
 from billcycle.plans.write_offs import (
     charge_write_off_reversals,
     charge_write_offs,
     installment_write_off_reversals,
     installment_write_offs,
-    reversal_code,
 )
 from billcycle.sources.tables import BillingTables
 
@@ -70,7 +69,7 @@ def _line_type() -> Column:
 
 def _coded_lines(t: BillingTables, runs: DataFrame) -> DataFrame:
     """R01-R10 in line shape with the `code` their description comes from."""
-    inst = with_item_codes(installment_rows(t, runs), t).select(
+    inst = installment_rows(t, runs).select(
         *RUN_KEY,
         "rule_id",
         "account_id",
@@ -112,7 +111,7 @@ def _coded_lines(t: BillingTables, runs: DataFrame) -> DataFrame:
         "effective_date",
         "receivable_type",
         "invoice_amount",
-        reversal_code(t).alias("code"),
+        "code",
         F.col("reversal_id").alias("line_item_id"),
         "schedule_id",
     )

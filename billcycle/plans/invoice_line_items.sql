@@ -2,8 +2,7 @@ WITH coded AS (
     SELECT 'R01' AS rule_id, s.account_id AS run_account_id, s.account_id, i.policy_term_id, t.policy_reference,
            i.transaction_reference, i.original_amount AS transaction_amount, i.effective_date, i.receivable_type,
            SUM(s.schedule_amount - s.redistributed_amount) AS invoice_amount, s.schedule_id, s.item_id,
-           (SELECT upper(rtrim(x.transaction_type)) FROM item_schedules x WHERE x.item_id = s.item_id
-            ORDER BY x.schedule_id LIMIT 1) AS code
+           MIN(upper(rtrim(s.transaction_type))) AS code
     FROM item_schedules s
     JOIN bill_items i ON i.item_id = s.item_id AND i.account_id = s.account_id
     JOIN policy_terms t ON t.policy_term_id = i.policy_term_id
@@ -20,8 +19,7 @@ WITH coded AS (
     SELECT 'R02' AS rule_id, s.account_id AS run_account_id, s.account_id, i.policy_term_id, t.policy_reference,
            i.transaction_reference, i.original_amount AS transaction_amount, i.effective_date, i.receivable_type,
            SUM(s.schedule_amount - s.redistributed_amount) AS invoice_amount, s.schedule_id, s.item_id,
-           (SELECT upper(rtrim(x.transaction_type)) FROM item_schedules x WHERE x.item_id = s.item_id
-            ORDER BY x.schedule_id LIMIT 1) AS code
+           MIN(upper(rtrim(s.transaction_type))) AS code
     FROM item_schedules s
     JOIN bill_items i ON i.item_id = s.item_id AND i.account_id = s.account_id
     JOIN policy_terms t ON t.policy_term_id = i.policy_term_id
@@ -36,8 +34,7 @@ WITH coded AS (
     SELECT 'R03' AS rule_id, s.account_id AS run_account_id, s.account_id, i.policy_term_id, t.policy_reference,
            i.transaction_reference, i.original_amount AS transaction_amount, i.effective_date, i.receivable_type,
            SUM(s.schedule_amount - s.redistributed_amount) AS invoice_amount, s.schedule_id, s.item_id,
-           (SELECT upper(rtrim(x.transaction_type)) FROM item_schedules x WHERE x.item_id = s.item_id
-            ORDER BY x.schedule_id LIMIT 1) AS code
+           MIN(upper(rtrim(s.transaction_type))) AS code
     FROM item_schedules s
     JOIN bill_items i ON i.item_id = s.item_id AND i.account_id = s.account_id
     JOIN policy_terms t ON t.policy_term_id = i.policy_term_id
@@ -56,8 +53,7 @@ WITH coded AS (
     SELECT 'R04' AS rule_id, s.account_id AS run_account_id, s.account_id, i.policy_term_id, t.policy_reference,
            i.transaction_reference, i.original_amount AS transaction_amount, i.effective_date, i.receivable_type,
            SUM(s.schedule_amount - s.redistributed_amount) AS invoice_amount, s.schedule_id, s.item_id,
-           (SELECT upper(rtrim(x.transaction_type)) FROM item_schedules x WHERE x.item_id = s.item_id
-            ORDER BY x.schedule_id LIMIT 1) AS code
+           MIN(upper(rtrim(s.transaction_type))) AS code
     FROM item_schedules s
     JOIN bill_items i ON i.item_id = s.item_id AND i.account_id = s.account_id
     JOIN policy_terms t ON t.policy_term_id = i.policy_term_id
@@ -159,7 +155,7 @@ WITH coded AS (
     UNION ALL
     SELECT 'R10', i.account_id, i.account_id, i.policy_term_id, t.policy_reference, '',
            SUM(r.amount), w.requested_at, i.receivable_type, SUM(r.amount), s.schedule_id, r.reversal_id,
-           (SELECT upper(rtrim(x.transaction_type)) FROM item_schedules x ORDER BY x.schedule_id LIMIT 1)
+           MIN(upper(rtrim(s.transaction_type)))
     FROM item_schedules s
     JOIN bill_items i ON i.item_id = s.item_id
     JOIN write_offs w ON w.source_id = s.schedule_id AND upper(rtrim(w.source_type)) = 'IS'

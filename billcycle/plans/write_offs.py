@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billcycle.functions.codes import reversal_date, reversal_type_code
+from billcycle.functions.codes import norm_code, reversal_date, reversal_type_code
 from billcycle.functions.money import neg_sum_money, sum_money
 from billcycle.operators import predicates as p
 from billcycle.operators.joins import (
@@ -32,7 +32,6 @@ from billcycle.operators.joins import (
     write_off_join,
     write_off_reversal_join,
 )
-from billcycle.operators.lookups import global_schedule_code_value
 from billcycle.operators.runs import RUN_KEY, due_envelope
 from billcycle.sources.tables import BillingTables
 
@@ -66,7 +65,8 @@ def installment_write_offs(t: BillingTables, runs: DataFrame) -> DataFrame:
 
 
 def installment_write_off_reversals(t: BillingTables, runs: DataFrame) -> DataFrame:
-    """R10 lines: one per (run, reversal, installment, reversal day)."""
+    """R10 lines: one per (run, reversal, installment, reversal day), with
+    `code`, the installment's transaction type, which describes the line."""
     rows = write_off_reversal_join(t, runs)
     return rows.groupBy(
         *RUN_KEY,
@@ -80,7 +80,10 @@ def installment_write_off_reversals(t: BillingTables, runs: DataFrame) -> DataFr
         reversal_type_code("write_off_type").alias("transaction_type"),
         "installment_date",
         F.col("item_receivable_type").alias("receivable_type"),
-    ).agg(sum_money(F.col("reversal_amount")).alias("invoice_amount"))
+    ).agg(
+        F.min(norm_code("schedule_transaction_type")).alias("code"),
+        sum_money(F.col("reversal_amount")).alias("invoice_amount"),
+    )
 
 
 def _charge_constants() -> list[Column]:
@@ -123,9 +126,3 @@ def charge_write_off_reversals(t: BillingTables, runs: DataFrame) -> DataFrame:
         F.col("charge_due").alias("installment_date"),
     ).agg(sum_money(F.col("reversal_amount")).alias("invoice_amount"))
     return summed.select("*", *_charge_constants())
-
-
-def reversal_code(t: BillingTables) -> Column:
-    """Code R10 lines are described by: one installment's transaction type
-    from the whole installment table, evaluated once as a scalar subquery."""
-    return global_schedule_code_value(t)

@@ -70,8 +70,13 @@ def read_delivered(spark: SparkSession, target: str, schema: StructType | None =
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for `name` under the cluster's shared checkpoint folder
-    (`spark.checkpoint.dir`), which every executor can reach."""
+    """The folder for the job `name`: a lasting one under the setting
+    `spark.billcycle.dir`, where a restarted job finds its progress and readers
+    its deliveries, or, where that is unset, a new one under the cluster's
+    `spark.checkpoint.dir`. Every executor must reach either."""
+    lasting = spark.conf.get("spark.billcycle.dir", None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/{name}"
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")

@@ -136,6 +136,28 @@ BILLING_SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(BILLING_SCHEMAS)
 
+# Tables of the invoicing process itself, read by the few jobs that need them.
+INVOICING_SCHEMAS: dict[str, StructType] = {
+    "billing_runs": _struct(
+        ("run_id", ID),
+        ("account_id", ID),
+        ("last_invoice_date", TIME),
+        ("invoice_date", TIME),
+        ("last_produced_at", TIME),
+        ("include_pending_cancel", ID),
+        ("service_charge", ID),
+        ("run_ts", TIME),
+    ),
+    "issued_invoice_lines": _struct(
+        ("invoice_line_id", ID),
+        ("invoice_id", ID),
+        ("account_id", ID),
+        ("schedule_id", ID),
+        ("invoice_date", TIME),
+        ("invoice_amount", MONEY),
+    ),
+}
+
 # Tables that arrive continuously in a live ledger; the rest are reference data.
 STREAMED_TABLES: tuple[str, ...] = (
     "bill_items",

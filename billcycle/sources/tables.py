@@ -1,64 +1,70 @@
 """Reading the billing ledger with fixed types.
 
-`load_billing_tables` reads the twelve tables from a folder that holds one
+`load_billing_tables` gives the twelve tables of a folder that holds one
 Parquet dataset per table (`<folder>/<table>.parquet`, a file or a directory
-of part files). Each table is checked against its declared schema before any
-work is planned: a missing column or a column of another type raises
-`SchemaMismatch` naming the table and the column. Only the declared columns
-are selected, so Parquet column pruning keeps unused columns off the wire.
+of part files). A table is read when a job first uses it, and then checked
+against its declared schema before any work is planned: a missing column or a
+column of another type, in whichever part file, raises `SchemaMismatch`
+naming the table and the column. Only the declared columns are selected, so
+Parquet column pruning keeps unused columns off the wire.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from billcycle.sources.schema import BILLING_SCHEMAS, TABLE_NAMES
+from billcycle.sources.schema import BILLING_SCHEMAS, INVOICING_SCHEMAS, TABLE_NAMES
+
+#: Part files whose schemas are read at the same time.
+SCHEMA_READERS = 16
 
 
 class SchemaMismatch(ValueError):
     """A billing table lacks a declared column or stores it with another type."""
 
 
-@dataclass(frozen=True)
 class BillingTables:
-    """The twelve billing tables, each conformed to its declared schema."""
-
-    billing_accounts: DataFrame
-    policy_terms: DataFrame
-    bill_items: DataFrame
-    item_schedules: DataFrame
-    credit_allocations: DataFrame
-    payments: DataFrame
-    payment_allocations: DataFrame
-    payment_reversals: DataFrame
-    charges: DataFrame
-    write_offs: DataFrame
-    write_off_reversals: DataFrame
-    code_lists: DataFrame
+    """The twelve billing tables by name, each conformed to its declared
+    schema. A table may be given as a function that reads it."""
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        if set(tables) != set(TABLE_NAMES):
+            raise TypeError(f"expected the tables {', '.join(TABLE_NAMES)}")
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        table = self._tables[name]
+        return table() if callable(table) else table
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
     def replace(self, **frames: DataFrame) -> "BillingTables":
         """A copy with some tables swapped, each conformed to its schema."""
-        current = dict(self.items())
-        for name, df in frames.items():
-            current[name] = conform(name, df)
-        return BillingTables(**current)
+        return BillingTables(**self._tables | {name: conform(name, df) for name, df in frames.items()})
 
     @property
     def spark(self) -> SparkSession:
         return self.billing_accounts.sparkSession
 
 
-def conform(table: str, df: DataFrame) -> DataFrame:
-    """Check `df` against the declared schema of `table` and project to it."""
-    declared = BILLING_SCHEMAS[table]
-    found = {f.name: f.dataType for f in df.schema.fields}
-    for field in declared.fields:
+def _declared(table: str) -> StructType:
+    return BILLING_SCHEMAS.get(table) or INVOICING_SCHEMAS[table]
+
+
+def check_schema(table: str, schema: StructType) -> None:
+    """Raise `SchemaMismatch` unless `schema` has every declared column of `table`."""
+    found = {f.name: f.dataType for f in schema.fields}
+    for field in _declared(table).fields:
         if field.name not in found:
             raise SchemaMismatch(f"{table}.{field.name}: column is missing")
         if found[field.name] != field.dataType:
@@ -66,7 +72,12 @@ def conform(table: str, df: DataFrame) -> DataFrame:
                 f"{table}.{field.name}: expected {field.dataType.simpleString()}, "
                 f"found {found[field.name].simpleString()}"
             )
-    return df.select(*[F.col(f.name) for f in declared.fields])
+
+
+def conform(table: str, df: DataFrame) -> DataFrame:
+    """Check `df` against the declared schema of `table` and project to it."""
+    check_schema(table, df.schema)
+    return df.select(*[F.col(f.name) for f in _declared(table).fields])
 
 
 def table_path(source: str, table: str) -> str:
@@ -74,13 +85,23 @@ def table_path(source: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one billing table from `source` and conform it."""
-    return conform(table, spark.read.parquet(table_path(source, table)))
+    """Read one table from `source` and conform it. Spark takes a dataset's
+    schema from one part file and fills columns that others lack with NULL,
+    so every part file's own schema is checked too."""
+    path = table_path(source, table)
+    df = conform(table, spark.read.parquet(path))
+    files = [unquote(f) for f in df.inputFiles()]
+    if len(files) > 1:
+        reader = spark.read.option("basePath", path)
+        with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+            for schema in pool.map(lambda file: reader.parquet(file).schema, files):
+                check_schema(table, schema)
+    return df
 
 
 def load_billing_tables(spark: SparkSession, source: str) -> BillingTables:
-    """Read all twelve billing tables from the folder `source`."""
-    return BillingTables(**{name: read_table(spark, source, name) for name in TABLE_NAMES})
+    """The twelve billing tables of the folder `source`, read when first used."""
+    return BillingTables(**{name: cache(partial(read_table, spark, source, name)) for name in TABLE_NAMES})
 
 
 def billing_tables_load(tables: BillingTables) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from billcycle import jobs
 from billcycle.plans import documents
+from billcycle.sinks.delivery import deliver, read_delivered
 
 
 def _time_text(v):
@@ -78,3 +79,14 @@ def test_rerun_delivery_leaves_one_document_per_account(spark, folder, scratch_d
     second = jobs.invoice_delivery_restart(spark, folder, target=target)
     ids = [r["account_id"] for r in second.select("account_id").collect()]
     assert len(ids) == len(set(ids)) == n
+
+
+def test_a_delivery_stopped_before_its_record_is_never_read(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "stopped-delivery")
+    rows = spark.range(3)
+    rows.write.parquet(f"{target}/attempt-stopped")  # all files written, not recorded
+    with pytest.raises(FileNotFoundError):
+        read_delivered(spark, target)
+    deliver(rows, target)
+    spark.range(5).write.parquet(f"{target}/attempt-stopped-again")
+    assert read_delivered(spark, target).count() == 3

@@ -4,6 +4,7 @@ switch and the XML document."""
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -156,3 +157,7 @@ def test_account_without_lines_gets_an_empty_container(spark):
     runs = invoice_runs(t.billing_accounts, EXAMPLE_PERIOD)
     lines = invoice.invoice_lines(t, runs).collect()
     assert [r["rule_id"] for r in lines] == ["R00"]
+    no_fee = invoice_runs(t.billing_accounts, replace(EXAMPLE_PERIOD, service_charge=0))
+    (row,) = documents.invoice_documents(t, no_fee).collect()
+    (container,) = ET.fromstring(row["document"]).findall(".//" + documents.CONTAINER)
+    assert len(container) == 0

@@ -15,7 +15,7 @@ import pytest
 
 from billcycle import jobs
 from billcycle.reference_sql import reference_sql
-from billcycle.sources.schema import TABLE_NAMES
+from billcycle.sources.schema import INVOICING_SCHEMAS, TABLE_NAMES
 
 STATEMENTS = reference_sql()
 
@@ -34,7 +34,7 @@ def _norm(v):
 
 def _duckdb_rows(folder: str, sql: str, cols: list[str]) -> Counter:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *INVOICING_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder) / name}.parquet')")
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]

@@ -5,6 +5,7 @@ without new files neither repeats nor loses lines."""
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from billcycle.streaming.ledger_stream import (
     STREAMED_TABLES,
     current_invoice_lines,
     current_late_postings,
+    land_streams,
+    late_postings_stream,
 )
 
 
@@ -61,3 +64,36 @@ def test_invoice_lines_stream_ends_at_the_batch_result(spark, small_tables, scra
     assert _bag(current_invoice_lines(spark, inbox, small_tables, state)) == want
     assert _bag(current_invoice_lines(spark, inbox, small_tables, state)) == want
     assert first != want
+
+
+def test_files_with_an_old_date_are_taken_in(spark, small_tables, scratch_dir):
+    t = load_billing_tables(spark, small_tables)
+    want = _bag(backdated_installments(t, invoice_runs(t.billing_accounts, EXAMPLE_PERIOD)))
+    base = os.path.join(scratch_dir, "old-files")
+    inbox, state = os.path.join(base, "inbox"), os.path.join(base, "state")
+    _arrive(t, inbox, LATE_POSTING_TABLES, 0)
+    first = _bag(current_late_postings(spark, inbox, small_tables, state))
+    here = {os.path.join(d, f) for d, _, files in os.walk(inbox) for f in files}
+    _arrive(t, inbox, LATE_POSTING_TABLES, 1)
+    month_ago = time.time() - 30 * 86400
+    for folder, _, files in os.walk(inbox):
+        for file in files:
+            if os.path.join(folder, file) not in here:
+                os.utime(os.path.join(folder, file), (month_ago, month_ago))
+    assert first != want
+    assert _bag(current_late_postings(spark, inbox, small_tables, state)) == want
+
+
+def test_a_restarted_stream_finds_its_progress(spark, small_tables, scratch_dir):
+    """Stopped between landing and delivery, the job goes on where it was."""
+    t = load_billing_tables(spark, small_tables)
+    want = _bag(backdated_installments(t, invoice_runs(t.billing_accounts, EXAMPLE_PERIOD)))
+    lasting = os.path.join(scratch_dir, "lasting")
+    spark.conf.set("spark.billcycle.dir", lasting)
+    try:
+        state = f"{lasting}/late_postings_stream"
+        land_streams(spark, small_tables, f"{state}/landed", f"{state}/checkpoints", LATE_POSTING_TABLES)
+        assert _bag(late_postings_stream(spark, small_tables)) == want
+        assert _bag(late_postings_stream(spark, small_tables)) == want
+    finally:
+        spark.conf.unset("spark.billcycle.dir")

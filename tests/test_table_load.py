@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from billcycle import jobs
 from billcycle.sources.schema import BILLING_SCHEMAS, TABLE_NAMES
 from billcycle.sources.tables import SchemaMismatch, billing_tables_load, load_billing_tables
 
@@ -39,7 +40,7 @@ def test_missing_column_names_table_and_column(spark, small_tables, scratch_dir)
     target = os.path.join(scratch_dir, "missing-column")
     _copy_with(spark, small_tables, target, "charges", lambda df: df.drop("installment_date"))
     with pytest.raises(SchemaMismatch, match=r"charges\.installment_date"):
-        load_billing_tables(spark, target)
+        billing_tables_load(load_billing_tables(spark, target))
 
 
 def test_mistyped_column_names_table_and_column(spark, small_tables, scratch_dir):
@@ -48,4 +49,25 @@ def test_mistyped_column_names_table_and_column(spark, small_tables, scratch_dir
         spark, small_tables, target, "write_offs", lambda df: df.withColumn("original_amount", F.col("original_amount").cast("double"))
     )
     with pytest.raises(SchemaMismatch, match=r"write_offs\.original_amount"):
-        load_billing_tables(spark, target)
+        billing_tables_load(load_billing_tables(spark, target))
+
+
+def test_part_file_without_a_column_stops_the_load(spark, small_tables, scratch_dir):
+    """Wherever it sorts among the part files; Spark alone would fill in NULLs."""
+    for number, order in enumerate(("a", "z")):
+        target = os.path.join(scratch_dir, f"part-file-{number}")
+        _copy_with(spark, small_tables, target, "item_schedules", lambda df: df)
+        extra = spark.read.parquet(f"{small_tables}/item_schedules.parquet").drop("first_invoice_id").limit(5)
+        part = os.path.join(scratch_dir, f"one-part-{number}")
+        extra.coalesce(1).write.parquet(part)
+        (file,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        shutil.copyfile(os.path.join(part, file), os.path.join(target, "item_schedules.parquet", f"{order}.parquet"))
+        with pytest.raises(SchemaMismatch, match=r"item_schedules\.first_invoice_id"):
+            load_billing_tables(spark, target).item_schedules
+
+
+def test_a_job_reads_only_the_tables_it_uses(spark, small_tables, scratch_dir):
+    target = os.path.join(scratch_dir, "one-table")
+    os.makedirs(target)
+    spark.read.parquet(f"{small_tables}/policy_terms.parquet").write.parquet(f"{target}/policy_terms.parquet")
+    assert jobs.terms_not_on_hold(spark, target).count() == jobs.terms_not_on_hold(spark, small_tables).count()
