@@ -5,10 +5,11 @@ share one vocabulary. Each predicts every word from the one before it. A
 document's score is the difference of their losses for each word: the higher,
 the more it reads like the target.
 
-Both models are counted over whole tables. The counting tasks send on what
-they have found once their memory is full, and Spark adds it up. The models
-keep the words and pairs that make up at least a fixed share of the text, so
-by that share their size is bounded, and they go to the tasks that score.
+The models are a table with a row for every word and pair of words that comes
+up more than once, however many there are. A document's loss is a sum over its
+words and pairs: all words as if they were unknown, and what the table has to
+change for each. Very common words and pairs, of which there are never many,
+are also sent to the tasks, so that only the others have to be joined.
 """
 
 from __future__ import annotations
@@ -24,132 +25,180 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.llm.storage import saved
-from billcycle.llm.words import NOT_SPACE, hashed_words, in_slices
+from billcycle.llm.words import NOT_SPACE, Words, hashed_words, in_slices
 
-#: Words and pairs are kept from this share of all words on; there are at most 1 / share.
-WORD_SHARE = 2.0**-17
-PAIR_SHARE = 2.0**-20
-#: Rarer ones than this are chance.
+#: Rarer words and pairs than this are chance.
 LEAST_COUNT = 2
 #: How far a pair's own count is believed, beside that of its second word.
 PAIR_WEIGHT = 0.7
-_START = np.uint64(1 << 20)
-_SHIFT = np.uint64(24)
-_HELD = 4_000_000
+#: Words and pairs from this share of all words on are looked up without a join. Scores don't depend on it.
+COMMON_SHARE = 2.0**-20
+#: Losses are added up in whole parts of a nat, so that sums don't depend on their order.
+PARTS = 1 << 24
+#: Stand in the place of a word: all words of the table, and the start of a text.
+_ALL, _START = 0, 1
+_HELD = 3_000_000
+_MODELS = ("background", "target")
 
 
 @dataclass(frozen=True)
 class DifferenceModel:
-    """`words`, sorted hashes; the differences of the models' log probabilities
-    need, for both models, the share of each word (unknown ones last) and the
-    chance of each pair given its first word."""
+    """`unknown`, both models' losses for an unknown word, and what known words
+    and pairs change in them: tables of `key`, `background` and `target`."""
 
-    words: np.ndarray
-    word_share: np.ndarray
-    pairs: np.ndarray
-    pair_chance: np.ndarray
+    unknown: tuple[int, int]
+    common: pa.Table
+    others: DataFrame
 
 
 def fit(background: DataFrame, target: DataFrame) -> DifferenceModel:
     """Models of two tables with `text`. Words are runs between ASCII white
     space, with A-Z as a-z; null and empty texts have none."""
-    counted = saved(background.select("text").mapInArrow(_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    kept = counted.where(F.col("n") >= max(LEAST_COUNT, total * WORD_SHARE))  # at most 1 / WORD_SHARE rows
-    words = np.sort(kept.select("key").toArrow().column("key").to_numpy().view(np.uint64))
-    known = background.sparkSession.sparkContext.broadcast(words)
+    none = F.lit(0).cast("bigint")
     both = [
-        table.select("text").mapInArrow(partial(_pairs, words=known), "key bigint, n bigint").select("key", *columns)
+        table.select("text").mapInArrow(_counts, "key bigint, before bigint, n bigint").select("key", "before", *columns)
         for table, columns in (
-            (background, (F.col("n").alias("background"), F.lit(0).cast("bigint").alias("target"))),
-            (target, (F.lit(0).cast("bigint").alias("background"), F.col("n").alias("target"))),
+            (background, (F.col("n").alias("background"), none.alias("target"))),
+            (target, (none.alias("background"), F.col("n").alias("target"))),
         )
     ]
-    pairs = saved(both[0].unionByName(both[1]).groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target")), "pairs")
-    first, second = F.shiftright("key", int(_SHIFT)), F.col("key").bitwiseAND((1 << int(_SHIFT)) - 1)
-    firsts = _by_word(pairs, first, len(words))
-    seconds = _by_word(pairs, second, len(words))
-    often = pairs.where(F.col("background") >= max(LEAST_COUNT, total * PAIR_SHARE)).toArrow()  # at most 1 / PAIR_SHARE rows
-    key = often.column("key").to_numpy()
-    order = np.argsort(key)
-    counts = np.stack([often.column(c).to_numpy()[order] for c in ("background", "target")])
-    key = key[order]
-    before = key >> int(_SHIFT)
-    share = (seconds + 1) / (seconds + 1).sum(axis=1, keepdims=True)
-    chance = counts / np.maximum(firsts[:, np.minimum(before, len(words) + 1)], 1)
-    return DifferenceModel(words, share, key, chance)
+    counted = both[0].unionByName(both[1]).groupBy("key", "before").agg(*[F.sum(m).alias(m) for m in _MODELS])
+    marks = (F.col("before") == 0) & F.col("key").isin(_ALL, _START)
+    counted = saved(counted.where((F.col("background") >= LEAST_COUNT) | marks), "counted")
+    words = counted.where("before = 0").drop("before")
+    total = words.where(F.col("key") == _ALL).first() or {m: 0 for m in _MODELS}
+    known = words.where(~F.col("key").isin(_ALL, _START)).agg(F.count("*").alias("words"), *[F.coalesce(F.sum(m), none).alias(m) for m in _MODELS]).first()
+    size = {m: total[m] + known["words"] + 1 for m in _MODELS}  # every word, and the unknown one, counts once more
+    unknown = {m: -np.log((1 - PAIR_WEIGHT) * (total[m] - known[m] + 1) / size[m]) for m in _MODELS}
+
+    def alone(m: str, count: Column) -> Column:
+        return (1 - PAIR_WEIGHT) * (count + 1) / size[m]
+
+    def parts(change: Column, m: str) -> Column:
+        return F.round(change * PARTS).cast("bigint").alias(m)
+
+    of_words = words.where(~F.col("key").isin(_ALL, _START)).select(
+        "key", F.col("background").alias("n"), *[parts(-F.log(alone(m, F.col(m))) - float(unknown[m]), m) for m in _MODELS]
+    )
+    turned = F.col("key").bitwiseXOR(F.col("before"))
+    own = F.shiftrightunsigned(turned, 1).bitwiseOR(F.shiftleft(turned, 63))  # undoes _pair()
+    pairs = counted.where("before <> 0").withColumn("own", own)
+    pairs = pairs.join(words.toDF("before", *[f"before_{m}" for m in _MODELS]), "before")
+    pairs = pairs.join(words.toDF("own", *[f"own_{m}" for m in _MODELS]), "own")
+
+    def gain(m: str) -> Column:
+        chance = F.col(m) / F.greatest(f"before_{m}", F.lit(1))
+        return parts(-F.log1p(PAIR_WEIGHT * chance / alone(m, F.col(f"own_{m}"))), m)
+
+    model = saved(of_words.unionByName(pairs.select("key", F.col("background").alias("n"), *[gain(m) for m in _MODELS])), "model")
+    common = F.col("n") >= total["background"] * COMMON_SHARE  # at most 1 / COMMON_SHARE words and as many pairs
+    return DifferenceModel(
+        tuple(round(float(unknown[m]) * PARTS) for m in _MODELS),
+        model.where(common).drop("n").toArrow().sort_by("key"),
+        model.where(~common).drop("n"),
+    )
 
 
 def scored(docs: DataFrame, model: DifferenceModel) -> DataFrame:
     """`doc_id`, `n_words`, `background_loss`, `target_loss` (nats a word) and
-    `score`, the first less the second, of every document of `docs` (`doc_id`,
+    `score`, the first less the second, of every document of `docs` (unique `doc_id`,
     `text`; more columns are ignored). Texts without words have losses and score 0."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        partial(_scores, model=sent), "doc_id bigint, n_words bigint, background_loss double, target_loss double, score double"
+    sent = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in model.common.columns])
+    found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        partial(_looked_up, common=sent, unknown=model.unknown),
+        "doc_id bigint, key bigint, times int, n_words bigint, background bigint, target bigint",
     )
+    others = model.others.toDF("key", *[f"other_{m}" for m in _MODELS])
+    sums = [F.sum(F.col(m) + F.col("times") * F.coalesce(f"other_{m}", F.lit(0))).alias(m) for m in _MODELS]
+    losses = found.join(others, "key", "left").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), *sums)
+    mean = {m: F.col(m) / PARTS / F.greatest("n_words", F.lit(1)) for m in _MODELS}
+    return losses.select(
+        "doc_id", "n_words", *[mean[m].alias(f"{m}_loss") for m in _MODELS], (mean["background"] - mean["target"]).alias("score")
+    )
+
+
+def _pair(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """A key for two words in a row, from which either gives the other."""
+    return before ^ ((own << np.uint64(1)) | (own >> np.uint64(63)))
 
 
-def _by_word(pairs: DataFrame, word: Column, words: int) -> np.ndarray:
-    """Counts of each word in both models; unknown words and the start of a text come last."""
-    rows = pairs.groupBy(word.alias("word")).agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
-    out = np.zeros((2, words + 2))
-    at = np.minimum(rows.column("word").to_numpy(), words + 1)
-    out[:, at] = [rows.column("background").to_numpy(), rows.column("target").to_numpy()]
-    return out
-
-
-def _summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each value of the arrays with its count; values may come again in a later batch."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for part in parts:
-        new, n = np.unique(part, return_counts=True)
-        both, weight = np.concatenate([keys, new]), np.concatenate([counts, n])
-        order = np.argsort(both, kind="stable")
-        both, weight = both[order], weight[order]
-        lead = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])) if len(both) else np.zeros(0, np.int64)
-        keys, counts = both[lead], np.add.reduceat(weight, lead) if len(lead) else weight
-        if len(keys) > _HELD:
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-            keys, counts = keys[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(hashed_words(b.column("text"), NOT_SPACE).hashes for b in in_slices(batches))
-
-
-def _numbered(batch: pa.RecordBatch, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number and that of the word before it, and where each text's begin."""
-    found = hashed_words(batch.column("text"), NOT_SPACE)
-    own = np.full(len(found.hashes), len(words), np.uint64)  # len(words): not in the vocabulary
-    if len(words):
-        at = np.minimum(np.searchsorted(words, found.hashes), len(words) - 1)
-        own = np.where(words[at] == found.hashes, at, len(words)).astype(np.uint64)
-    before = np.concatenate([[_START], own[:-1]])[: len(own)]
+def _before(found: Words) -> np.ndarray:
+    before = np.concatenate([np.zeros(1, np.uint64), found.hashes[:-1]])[: len(found.hashes)]
     before[found.first[:-1][found.counts > 0]] = _START
-    return before, own, found.first
+    return before
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
-    numbered = (_numbered(b, words.value) for b in in_slices(batches))
-    return _summed((before << _SHIFT) + own for before, own, _ in numbered)
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """`key`, `before` and `n` with each key once."""
+    key, before, n = (np.concatenate(p) for p in zip(*parts, strict=True))
+    order = np.argsort(key)
+    key = key[order]
+    lead = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[lead], before[order[lead]], np.add.reduceat(n[order], lead)
+
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words (`before` is 0) and pairs come up; they may come again in a later batch."""
 
-def _scores(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    m = model.value
+    def batch(key: np.ndarray, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(before, kind="stable")  # equal values in a row take less room in a shuffle
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key[order].view(np.int64)), pa.array(before[order].view(np.int64)), pa.array(n[order])], ["key", "before", "n"]
+        )
+
+    held, size = [], 0
+    for part in in_slices(batches):
+        found = hashed_words(part.column("text"), NOT_SPACE)
+        own, before = found.hashes, _before(found)
+        marks = np.array([_ALL, _START], np.uint64)
+        new = _summed([
+            (own, np.zeros(len(own), np.uint64), np.ones(len(own), np.int64)),
+            (_pair(before, own), before, np.ones(len(own), np.int64)),
+            (marks, np.zeros(2, np.uint64), np.array([len(own), np.count_nonzero(found.counts)])),
+        ])
+        held.append(new)
+        size += len(new[0])
+        if size > _HELD:
+            held = [_summed(held)]
+            size = len(held[0][0])
+            if size > _HELD // 2:
+                yield batch(*held[0])
+                held, size = [], 0
+    if held:
+        yield batch(*_summed(held))
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch], common: Broadcast, unknown: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """For each text a row with its number of words and its losses by common
+    words and pairs, and a row for each of its other words and pairs."""
+    known, *changes = common.value
     for batch in in_slices(batches):
-        before, own, first = _numbered(batch, m.words)
-        key = ((before << _SHIFT) + own).view(np.int64)
-        chance = np.zeros((2, len(key)))
-        if len(m.pairs):
-            at = np.minimum(np.searchsorted(m.pairs, key), len(m.pairs) - 1)
-            chance = np.where(m.pairs[at] == key, m.pair_chance[:, at], 0)
-        loss = -np.log(PAIR_WEIGHT * chance + (1 - PAIR_WEIGHT) * m.word_share[:, own.astype(np.int64)])
-        run = np.concatenate([np.zeros((2, 1)), np.cumsum(loss, axis=1)], axis=1)
-        n = np.diff(first)
-        mean = (run[:, first[1:]] - run[:, first[:-1]]) / np.maximum(n, 1)
+        found = hashed_words(batch.column("text"), NOT_SPACE)
+        n, rows = found.counts, np.arange(batch.num_rows)
+        losses, rest = [n * u for u in unknown], []
+        text = np.repeat(rows, n)
+        for key in (found.hashes, _pair(_before(found), found.hashes)):
+            key = key.view(np.int64)
+            hit = np.zeros(len(key), bool)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                hit = known[at] == key
+                for loss, change in zip(losses, changes, strict=True):
+                    run = np.concatenate([[0], np.cumsum(np.where(hit, change[at], 0))])
+                    loss += run[found.first[1:]] - run[found.first[:-1]]
+            rest.append((text[~hit], key[~hit]))
+        place, key = (np.concatenate(r) for r in zip(*rest, strict=True))
+        order = np.lexsort((key, place))
+        place, key = place[order], key[order]
+        lead = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])[: len(key)])
+        times = np.diff(np.append(lead, len(key)))
+        doc_id, none = batch.column("doc_id"), np.zeros(len(lead), np.int64)
+        # a text's own row takes part in the join no times, under a key that spreads such rows
+        own = pa.RecordBatch.from_arrays(
+            [doc_id, doc_id, pa.array(np.zeros(len(n), np.int32)), pa.array(n), *map(pa.array, losses)],
+            ["doc_id", "key", "times", "n_words", *_MODELS],
+        )
+        yield own
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n), pa.array(mean[0]), pa.array(mean[1]), pa.array(mean[0] - mean[1])],
-            ["doc_id", "n_words", "background_loss", "target_loss", "score"],
+            [doc_id.take(pa.array(place[lead])), pa.array(key[lead]), pa.array(times.astype(np.int32)), *[pa.array(none)] * 3], own.schema.names
         )

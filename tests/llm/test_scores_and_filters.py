@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -37,6 +38,25 @@ def test_language_model_prefers_its_target(documents, prose):
     assert language_model.scored(docs, nothing).count() == len(texts)
 
 
+def test_language_model_knows_rare_words_in_any_amount_of_text(documents, monkeypatch):
+    rare = [f"subject{i} term{i}" for i in range(3)]
+    texts = [r for r in rare for _ in range(2)] + ["common words " * 200_000, "subject0 term1", "never seen"]
+    docs = documents(texts)
+    got = []
+    for share in (language_model.COMMON_SHARE, 0.1, 2.0):  # nearly all, few and no words are looked up without a join
+        monkeypatch.setattr(language_model, "COMMON_SHARE", share)
+        model = language_model.fit(docs, docs.where("doc_id < 6"))
+        got.append({r.doc_id: tuple(r) for r in language_model.scored(docs, model).collect()})
+    assert got[0] == got[1] == got[2] and len(got[0]) == len(texts)
+    counts = [Counter(w for t in own for w in t.split()) for own in (texts, texts[:6])]
+    known = {w for w, n in counts[0].items() if n > 1}
+    for loss, own, count in zip(got[0][0][2:4], (texts, texts[:6]), counts, strict=True):
+        share = (count["subject0"] + 1) / (count.total() + len(known) + 1), (count["term0"] + 1) / (count.total() + len(known) + 1)
+        starts = sum(t.startswith("subject0 ") for t in own) / len(own), 2 / count["subject0"]
+        want = -sum(math.log(0.7 * c + 0.3 * s) for c, s in zip(starts, share, strict=True)) / 2
+        assert abs(loss - want) < 1e-6
+
+
 def test_measures_equal_plain_counts(documents, prose):
     texts = [prose(1), "a b c a b c a b\n\n a \n a \nx", "#1 $ & <p>\n#1 $ & <p>", "a a a a", *ODD_TEXTS]
     want = {}
