@@ -13,6 +13,11 @@ others in each bucket. So the number of candidate pairs grows with the rows
 of the buckets, not with their squares. Each pair is then confirmed on the
 full sets, and linked documents are joined into components.
 
+Most buckets then lie within one component. In the others, such as those of
+pages from one template, every two members of different components are
+compared as well, by matrix products over blocks of members. So a link is
+missed only if its ends share no bucket.
+
 Documents with equal sets are one from the start: only the first of them
 goes through the buckets.
 """
@@ -25,7 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.llm.components import connected_components
@@ -37,6 +42,9 @@ ROWS_PER_BAND = 5
 MISSED = 1e-7
 #: Centres of a bucket that a hash picks, beside the one with most company.
 PICKED = 3
+#: Members of a bucket that are compared with as many others at once, and their shingles.
+BLOCK, BLOCK_SHINGLES = 256, 1_000_000
+_COLUMNS = 4096
 
 
 def bands_for(similarity: float, rows: int = ROWS_PER_BAND, missed: float = MISSED) -> int:
@@ -65,14 +73,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # tables that are joined are written first: only then can Spark split the rows of a very common key
     same_set = saved(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "sets-met")
     copies = signed.where("n_shingles > 0").join(same_set, ["set_a", "set_b"]).where("doc_id <> first_id")
-    pairs = saved(_candidates(signed.join(same_set, signed.doc_id == same_set.first_id, "left_semi"), similarity), "candidates")
-    links = _confirmed(docs, pairs, shingle_words, similarity).unionByName(
+    buckets = _buckets(signed.join(same_set, signed.doc_id == same_set.first_id, "left_semi"))
+    pairs = saved(_candidates(buckets, similarity), "candidates")
+    sets = _sets_of(docs, buckets, shingle_words)
+    links = _confirmed(pairs, sets, similarity).unionByName(
         copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     )
-    groups = connected_components(links)
-    return signed.join(groups, signed.doc_id == groups.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    groups = saved(connected_components(links), "groups")
+    joined = connected_components(_links_between(buckets, groups, sets, similarity)).toDF("group", "joined")
+    found = signed.join(groups, signed.doc_id == groups.node, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")
     )
+    return found.join(joined, "group", "left").select("doc_id", "n_shingles", F.coalesce("joined", "group").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -81,11 +93,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity:
     return docs.join(sent_if_small(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs `a` < `b` of a bucket's member and centre whose set sizes allow the similarity."""
+def _buckets(signed: DataFrame) -> DataFrame:
+    """`bucket`, `doc_id`, `n` and `crowd`, for buckets of two documents or more."""
     rows = signed.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     crowds = saved(rows.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
-    rows = saved(rows.join(crowds, "bucket"), "buckets")
+    return saved(rows.join(crowds, "bucket"), "buckets")
+
+
+def _candidates(rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs `a` < `b` of a bucket's member and centre whose set sizes allow the similarity."""
     company = rows.groupBy("doc_id").agg(F.sum("crowd").alias("company"))
     rows = rows.join(company, "doc_id")
     member = F.struct("doc_id", "n")
@@ -103,15 +119,19 @@ def _candidates(signed: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    needed = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-    sets = saved(
+def _sets_of(docs: DataFrame, buckets: DataFrame, size: int) -> DataFrame:
+    """The full sets of all documents in buckets."""
+    needed = sent_if_small(buckets.select("doc_id").distinct(), "needed")
+    return saved(
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .join(needed, "doc_id", "left_semi")
         .mapInArrow(partial(_sets, size=size), "doc_id bigint, shingles array<bigint>"),
         "sets",
     )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     joined = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     # in ten-thousandths, so that a similarity exactly at the threshold counts
@@ -120,6 +140,69 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, similarity: float)
     ).select("a", "b")
 
 
+def _links_between(buckets: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Components `a` and `b` with members that share a bucket and are similar enough."""
+    # two members alone have been compared
+    rows = buckets.where("crowd > 2").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    rows = saved(rows.select("bucket", "doc_id", "n", F.coalesce("group", "doc_id").alias("group")), "grouped")
+    parts = rows.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
+    split = parts.groupBy("bucket").agg(
+        F.max(F.struct("members", "shingles", "group")).alias("main"), F.sum("members").alias("members"), F.sum("shingles").alias("shingles")
+    ).where("members > main.members")
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+    # the largest component's members meet the others only, and have blocks -1, -2 and so on
+    split = saved(
+        split.select(
+            "bucket",
+            F.col("main.group").alias("main"),
+            blocks(F.col("main.members"), F.col("main.shingles")).alias("mains"),
+            blocks(F.col("members") - F.col("main.members"), F.col("shingles") - F.col("main.shingles")).alias("others"),
+        ),
+        "split",
+    )
+    is_main, dealt = F.col("group") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(is_main, -1 - F.pmod(dealt, "mains")).otherwise(F.pmod(dealt, "others")).cast("int")
+    partners = F.sequence(F.when(is_main, F.lit(0)).otherwise(-F.col("mains")), F.col("others") - 1)
+    met = rows.join(split, "bucket").select("bucket", "doc_id", "group", block.alias("block"), F.explode(partners).alias("partner"))
+    met = met.select(
+        "bucket", "doc_id", "group", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    )
+    compared = saved(met, "met").join(sets, "doc_id").groupBy("bucket", "low", "high")
+
+    def linked(met: pa.Table) -> pa.Table:
+        return _linked(met, similarity)
+
+    return saved(compared.applyInArrow(linked, "a bigint, b bigint").distinct(), "links-between")
+
+
+def _linked(met: pa.Table, similarity: float) -> pa.Table:
+    """Links between the components of two blocks of documents, each once."""
+    block, group = met.column("block").to_numpy(), met.column("group").to_numpy()
+    sets = met.column("shingles").combine_chunks()
+    size = sets.value_lengths().to_numpy()
+    _, column, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(size)), size), holders > 1
+    kept = shared[column]
+    row, column = row[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    low, high = (np.flatnonzero(block == met.column(c)[0].as_py()) for c in ("low", "high"))
+    common = np.zeros((len(low), len(high)))
+    for start in range(0, np.count_nonzero(shared), _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        grid = np.zeros((len(size), _COLUMNS), np.float32)
+        grid[row[a:b], column[a:b] - start] = 1
+        common += grid[low] @ grid[high].T
+    either = size[low][:, None] + size[high] - common
+    alike = (common * 10_000 >= either * round(similarity * 10_000)) & (group[low][:, None] != group[high])
+    i, j = np.nonzero(alike)
+    links = np.unique(np.sort(np.stack([group[low[i]], group[high[j]]], axis=1), axis=1), axis=0)
+    return pa.table([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+
 def _distinct_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     found, first = shingles(hashed_words(batch.column("text"), NOT_SPACE), size)
     for a, b in zip(first[:-1], first[1:], strict=True):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from billcycle.llm import decontamination
+from billcycle.llm import near_duplicates as near_duplicates_module
 from billcycle.llm.components import connected_components
 from billcycle.llm.cuckoo import CuckooFilter
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
@@ -39,6 +40,23 @@ def test_near_duplicates_match_all_pairs(documents, prose):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_within_a_template_match_all_pairs(documents, prose, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 50)
+    page, texts = prose(0, 100).split(), []
+    for i in range(200):  # pages are 0.80 alike, and each of the first 100 has one that is 0.88 like it
+        own = prose(i + 1, 10).split()
+        texts += [" ".join([*page[:60], *fill, *page[60:]]) for fill in ([own, own[:5] + prose(i + 1000, 5).split()] if i < 100 else [own])]
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (small(t).split() for t in texts)]
+    links = [(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 85 * len(a | b)]
+    root = list(range(len(texts)))
+    for _ in range(3):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    assert 150 < len(set(root)) < 250
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(texts), 3, 0.85).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_no_documents(documents):
     empty = documents(["x"]).where("false")
     assert near_duplicates(empty).count() == 0
