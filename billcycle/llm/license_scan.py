@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -30,7 +30,36 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+_GNU = (
+    "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+    "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+#: The sentences that grant the licence, in its own text or in the header of a file.
+GRANTS = {
+    "AGPL-3.0": [_GNU.format("program", ":", "Affero ", "3")],
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    ],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "GPL-2.0": [_GNU.format("program", ";", "", "2")],
+    "GPL-3.0": [_GNU.format("program", ":", "", "3")],
+    "LGPL-2.1": [_GNU.format("library", ";", "Lesser ", "2.1")],
+    "LGPL-3.0": [_GNU.format("library", ":", "Lesser ", "3")],
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+    ],
+}
+KNOWN = {k: [*([NOTICES[k]] if k in NOTICES else []), *GRANTS.get(k, [])] for k in sorted(NOTICES | GRANTS)}
 
 
 def _template_words(text: str) -> list[str]:
@@ -41,11 +70,27 @@ def _shingles(words: list[str]) -> list[str]:
     return sorted({" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)})
 
 
-def _anchor(words: list[str]) -> str:
-    """The longest word without which a text can't have the required share of shingles."""
+def _anchors(words: list[str]) -> list[str]:
+    """Words of which a text must have one to have the required share of
+    shingles: a single one if that is enough, and long ones, which are rare."""
     runs = [words[i : i + SHINGLE] for i in range(len(words) - SHINGLE + 1)]
-    needed = [w for w in set(words) if len({" ".join(r) for r in runs if w in r}) > (1 - CONTAINMENT) * len(_shingles(words)) + 1e-9]
-    return max(needed, key=lambda w: (len(w), w))
+    with_word = {w: {" ".join(r) for r in runs if w in r} for w in words}
+    spare = (1 - CONTAINMENT) * len(_shingles(words)) + 1e-9
+    by_length = sorted(with_word, key=lambda w: (len(w), w), reverse=True)
+    for w in by_length:
+        if len(with_word[w]) > spare:
+            return [w]
+    chosen, covered = [], set()
+    for w in by_length:
+        if len(covered) <= spare and with_word[w] - covered:
+            chosen.append(w)
+            covered |= with_word[w]
+    return chosen
+
+
+def _family(license_id: str) -> str:
+    """Licences whose notices differ in a few words only: versions, and those of the GNU project."""
+    return re.sub(r"^[AL](?=GPL)|-[\d.]+$", "", license_id)
 
 
 def _minima(shingles: str, count: int) -> Column:
@@ -64,23 +109,26 @@ def _windows(runs: str, size: int) -> Column:
     )
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def license_notices(docs: DataFrame, notices: dict[str, str | list[str]] = KNOWN) -> DataFrame:
     """`doc_id`, `license_id`, `containment` (the share of the notice's shingles,
     0.8 to 1) and `word`, the number of the first word of the window that has
     most of it, for every notice in `docs` (unique `doc_id`, `text`; more columns are ignored).
 
     Words are runs of letters and digits, in any case. A notice needs 5 words
     or more. Null and empty texts have none; a notice found several times
-    in a document is one row.
+    in a document is one row. A licence can have several notices. Of versions of
+    one licence, those count that are there word for word, or else the one that
+    most is there of, the latest if they are equal.
     """
-    short = [k for k, t in notices.items() if len(_template_words(t)) < SHINGLE]
+    texts_of = [(k, t) for k, own in notices.items() for t in ([own] if isinstance(own, str) else own)]
+    short = [k for k, t in texts_of if len(_template_words(t)) < SHINGLE]
     if short:
         raise ValueError(f"notices of fewer than {SHINGLE} words: {', '.join(short)}")
-    templates = {k: _template_words(t) for k, t in notices.items()}
+    templates = [(k, _template_words(t)) for k, t in texts_of]
     lower = F.lower("text")
     # no notice can be in a text that lacks its anchor, so most texts need no windows
     anchored = F.lit(False)
-    for word in sorted({_anchor(w) for w in templates.values()}):
+    for word in sorted({a for _, w in templates for a in _anchors(w)}):
         anchored |= F.contains(lower, F.lit(word))
     words = F.filter(F.split(lower, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     texts = docs.where(anchored).select("doc_id", words.alias("words"))
@@ -89,28 +137,31 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     )
     texts = texts.select("doc_id", runs.alias("runs"))
     # windows twice as long as the notice, a half apart, hold it wholly with some words more
-    sizes = sorted({2 * len(w) for w in templates.values()})
+    sizes = sorted({2 * len(w) for _, w in templates})
     windows = F.flatten(F.array(*[_windows("runs", size) for size in sizes]))
-    least = min(CONTAINMENT * len(_shingles(w)) / (2 * len(w)) for w in templates.values())
+    least = min(CONTAINMENT * len(_shingles(w)) / (2 * len(w)) for _, w in templates)
     count = math.ceil(math.log(MISSED) / math.log1p(-least))
     known = docs.sparkSession.createDataFrame(
-        [(k, 2 * len(w), _shingles(w)) for k, w in templates.items()], "license_id string, size int, shingles array<string>"
+        [(k, _family(k), 2 * len(w), _shingles(w)) for k, w in templates], "license_id string, family string, size int, shingles array<string>"
     )
     known = known.withColumn("known_minima", _minima("shingles", count))
     # explode() would make Spark test the windows of all texts, those without an anchor included
     found = texts.select("doc_id", F.explode_outer(windows).alias("w")).select("doc_id", "w.*")
     # and only windows with the anchor of a notice of their size need minima
     text, near = F.concat_ws(" ", "runs"), F.lit(False)
-    for w in templates.values():
-        near |= (F.col("size") == 2 * len(w)) & F.contains(text, F.lit(_anchor(w)))
+    for size, word in sorted({(2 * len(w), a) for _, w in templates for a in _anchors(w)}):
+        near |= (F.col("size") == size) & F.contains(text, F.lit(word))
     found = found.where(near).withColumn("minima", _minima("runs", count))
     common = F.size(F.array_intersect("runs", "shingles"))
     # the notices are a list that the caller holds, so they fit in every task
-    return (
+    found = (
         found.join(F.broadcast(known), "size")
         .where(F.exists(F.arrays_zip("minima", "known_minima"), lambda m: m.minima == m.known_minima))
         .withColumn("containment", common / F.size("shingles"))
         .where(F.col("containment") >= CONTAINMENT)
-        .groupBy("doc_id", "license_id")
+        .groupBy("doc_id", "family", "license_id")
         .agg(F.max("containment").alias("containment"), F.max_by("word", F.struct("containment", -F.col("word"))).alias("word"))
     )
+    best = F.max(F.struct("containment", "license_id")).over(Window.partitionBy("doc_id", "family"))
+    found = found.withColumn("best", best).where((F.col("containment") == 1) | (F.col("license_id") == F.col("best.license_id")))
+    return found.select("doc_id", "license_id", "containment", "word")

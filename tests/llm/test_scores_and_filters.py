@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from billcycle.llm import language_model, quality_classifier
-from billcycle.llm.license_scan import NOTICES, license_notices
+from billcycle.llm.license_scan import GRANTS, NOTICES, license_notices
 from billcycle.llm.quality_rules import RULES, judged, measured
 from billcycle.llm.url_filter import judged_urls
 from tests.llm.conftest import ODD_TEXTS
@@ -80,6 +80,16 @@ def test_notices_are_found_wherever_they_stand(documents, prose):
     assert got == {(i, k) for i, k in enumerate(kinds)} | {(len(texts) - 1, "GPL-3.0")}
 
 
+def test_licence_texts_and_versions_are_told_apart(documents, prose):
+    grants = [(k, t) for k, own in GRANTS.items() for t in own]
+    texts = [f"{prose(i, 5 * i)}\n{t.replace(' ', chr(10) + ' * ', 3)} {prose(i, 60)}" for i, (_, t) in enumerate(grants)]
+    texts.append(f"{NOTICES['GPL-2.0']} {NOTICES['GPL-3.0']}")
+    got = {(r.doc_id, r.license_id) for r in license_notices(documents(texts)).collect()}
+    assert got == {(i, k) for i, (k, _) in enumerate(grants)} | {(len(grants), "GPL-2.0"), (len(grants), "GPL-3.0")}
+    own = " ".join(f"word{i}" for i in range(40))  # no word comes twice
+    assert [r.doc_id for r in license_notices(documents([prose(1), f"{prose(2)} {own}"]), {"own": own}).collect()] == [1]
+
+
 def test_urls_follow_the_longest_rule_or_their_template(spark):
     rules = {"net/": "allow", "example.net/ads/": "block", "org/": "block", "good.org/": "allow"}
     urls = {
