@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from billcycle.llm import decontamination
 from billcycle.llm import near_duplicates as near_duplicates_module
@@ -13,6 +14,7 @@ from billcycle.llm.components import connected_components
 from billcycle.llm.cuckoo import CuckooFilter
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates, without_near_duplicates
+from corpus_pipeline import drop_shared_lines
 from tests.llm.conftest import ODD_TEXTS
 
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -82,6 +84,12 @@ def without_lines(texts: dict[int, str | None]) -> dict[int, str]:
     }
 
 
+def test_copies_with_blank_lines_leave_nothing(spark, documents, prose):
+    text = f"{prose(1)}\n\n \t\n{prose(2)}\n"
+    left = drop_shared_lines(spark, documents([text, text, prose(3)]).withColumn("n_chars", F.lit(0).cast("bigint")), "")
+    assert {r.doc_id for r in left.collect()} == {0, 2}
+
+
 def test_documents_come_and_go(spark, documents):
     shared = "this line is shared"
     texts = [f"{shared}\nfirst of its own", f" {shared.upper()}\nsecond line of two\n{shared}", "short\nshort", f"tail\n{shared}\t", *ODD_TEXTS]
