@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billcycle.llm import language_model, quality_classifier, quality_rules
+from billcycle.llm import byte_pairs, language_model, quality_classifier, quality_rules
 from billcycle.llm.decontamination import contamination
 from billcycle.llm.license_scan import license_notices
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
@@ -123,3 +123,15 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     target = docs.select("doc_id", "text").join(sent_if_small(good, "good"), "doc_id", "left_semi")
     target = saved(target.select("text"), "target")
     return language_model.scored(docs, language_model.fit(docs, target))
+
+
+def token_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of their ids and of the text that these give back."""
+    ranks = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_pairs.decoded(byte_pairs.encoded(_table(spark, source, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
