@@ -11,13 +11,18 @@ Parquet column pruning keeps unused columns off the wire.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from billcycle.sources.schema import BILLING_SCHEMAS, INVOICING_SCHEMAS, TABLE_NAMES
@@ -84,18 +89,60 @@ def table_path(source: str, table: str) -> str:
     return f"{source.rstrip('/')}/{table}.parquet"
 
 
+def _file_faults(paths: Iterator[pa.RecordBatch], table: str) -> Iterator[pa.RecordBatch]:
+    """For every part file, what `check_schema` finds wrong, from the file's footer."""
+    for batch in paths:
+        faults = []
+        for path in batch.column("path").to_pylist():
+            files, place = FileSystem.from_uri(path)
+            with files.open_input_file(place) as file:
+                footer = ParquetFile(file).schema_arrow
+            try:
+                check_schema(table, from_arrow_schema(footer, prefer_timestamp_ntz=True))
+            except SchemaMismatch as fault:
+                faults.append(str(fault))
+        yield pa.RecordBatch.from_arrays([pa.array(faults, pa.string())], ["fault"])
+
+
+def check_part_files(spark: SparkSession, table: str, path: str, files: list[str] | None = None) -> None:
+    """Raise `SchemaMismatch` unless every part file under `path` (of which
+    `files` are some or all) has every declared column of `table`.
+
+    Spark takes a dataset's schema from one part file and fills columns that
+    others lack with NULL. The footers are read by Spark tasks. Where these
+    can't open the files, as with stores that only Spark has a connector for,
+    Spark reads the schemas one by one.
+    """
+    if files is None:
+        try:
+            files = spark.read.schema(_declared(table)).parquet(path).inputFiles()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+    if not files:
+        return
+    if urlsplit(files[0]).scheme in ("file", "hdfs", "s3", "gs"):
+        rows = spark.createDataFrame([(unquote(f),) for f in files], "path string")
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        found = rows.repartition(tasks).mapInArrow(partial(_file_faults, table=table), "fault string").first()
+        if found:
+            raise SchemaMismatch(found.fault)
+        return
+    reader = spark.read
+    with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+        for schema in pool.map(lambda file: reader.parquet(unquote(file)).schema, files):
+            check_schema(table, schema)
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one table from `source` and conform it. Spark takes a dataset's
-    schema from one part file and fills columns that others lack with NULL,
-    so every part file's own schema is checked too."""
+    """Read one table from `source` and conform it. Where there are several
+    part files, the schema of each is checked too."""
     path = table_path(source, table)
     df = conform(table, spark.read.parquet(path))
-    files = [unquote(f) for f in df.inputFiles()]
+    files = df.inputFiles()
     if len(files) > 1:
-        reader = spark.read.option("basePath", path)
-        with ThreadPoolExecutor(SCHEMA_READERS) as pool:
-            for schema in pool.map(lambda file: reader.parquet(file).schema, files):
-                check_schema(table, schema)
+        check_part_files(spark, table, path, files)
     return df
 
 

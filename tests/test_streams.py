@@ -8,12 +8,14 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from billcycle.operators.runs import EXAMPLE_PERIOD, invoice_runs
 from billcycle.plans.installments import backdated_installments
 from billcycle.plans.invoice import invoice_line_items
-from billcycle.sources.tables import load_billing_tables
+from billcycle.sinks.revisions import revisions
+from billcycle.sources.tables import SchemaMismatch, load_billing_tables
 from billcycle.streaming.ledger_stream import (
     LATE_POSTING_TABLES,
     STREAMED_TABLES,
@@ -97,3 +99,39 @@ def test_a_restarted_stream_finds_its_progress(spark, small_tables, scratch_dir)
         assert _bag(late_postings_stream(spark, small_tables)) == want
     finally:
         spark.conf.unset("spark.billcycle.dir")
+
+
+def test_late_rows_replace_only_the_lines_they_can_change(spark, small_tables, scratch_dir):
+    """A row of each streamed table is held back and arrives alone."""
+    t = load_billing_tables(spark, small_tables)
+    base = os.path.join(scratch_dir, "late-rows")
+    inbox, state = os.path.join(base, "inbox"), os.path.join(base, "state")
+    billed = invoice_line_items(t, invoice_runs(t.billing_accounts, EXAMPLE_PERIOD))
+    account = billed.where("rule_id = 'R01'").orderBy("run_account_id").first().run_account_id
+    late = {
+        "item_schedules": t.item_schedules.where(F.col("account_id") == account).orderBy(F.desc("schedule_id")).limit(1),
+        "write_offs": t.write_offs.where("source_type = 'IS'").orderBy("write_off_id").limit(1),
+        "payment_reversals": t.payment_reversals.orderBy("payment_id").limit(1),
+    }
+    late = {name: spark.createDataFrame(df.collect(), df.schema) for name, df in late.items()}
+    for name in STREAMED_TABLES:
+        df = getattr(t, name)
+        (df.exceptAll(late[name]) if name in late else df).write.parquet(os.path.join(inbox, f"{name}.parquet"))
+    current_invoice_lines(spark, inbox, small_tables, state)
+    for name, df in late.items():
+        df.write.mode("append").parquet(os.path.join(inbox, f"{name}.parquet"))
+        lines = current_invoice_lines(spark, inbox, small_tables, state)
+        newest = revisions(spark, f"{state}/lines")[-1]
+        replaced = spark.read.parquet(f"{state}/lines/{newest.folder}/accounts")
+        assert not newest.is_whole and 1 <= replaced.count() <= 3
+    assert _bag(lines) == _bag(billed)
+
+
+def test_a_streamed_file_without_a_column_stops_the_stream(spark, small_tables, scratch_dir):
+    t = load_billing_tables(spark, small_tables)
+    base = os.path.join(scratch_dir, "narrow-file")
+    inbox, state = os.path.join(base, "inbox"), os.path.join(base, "state")
+    _arrive(t, inbox, LATE_POSTING_TABLES, 0)
+    t.item_schedules.drop("first_invoice_id").limit(5).write.mode("append").parquet(f"{inbox}/item_schedules.parquet")
+    with pytest.raises(SchemaMismatch, match=r"item_schedules\.first_invoice_id"):
+        current_late_postings(spark, inbox, small_tables, state)
