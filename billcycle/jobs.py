@@ -27,11 +27,14 @@ from billcycle.operators.runs import (
 )
 from billcycle.plans import (
     credits,
+    debts,
     documents,
     filters,
     installments,
     invoice,
     issued,
+    line_changes,
+    payment_checks,
     quality,
     service_charge,
     statements,
@@ -449,6 +452,32 @@ def invoice_runs_by_cycle_table(spark: SparkSession, source: str) -> DataFrame:
     return invoice.invoice_lines(t, runs).select(F.col("run_period").alias("run_id"), *invoice.PUBLISHED_COLS)
 
 
+def invoice_line_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Why bills changed: lines that appear, vanish or change in number from one run in `billing_runs` to the account's next."""
+    runs = read_table(spark, source, "billing_runs")
+    return line_changes.invoice_line_changes(runs, invoice_runs_by_cycle_table(spark, source))
+
+
+def oldest_debt_first(spark: SparkSession, source: str) -> DataFrame:
+    """Which payment covered which installment when the oldest debt is paid first."""
+    return debts.oldest_debt_first(load_billing_tables(spark, source))
+
+
+def overdue_spells(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken periods in which accounts owed money, for collections."""
+    return debts.overdue_spells(load_billing_tables(spark, source))
+
+
+def payment_origin_chains(spark: SparkSession, source: str) -> DataFrame:
+    """Where each payment allocation's money was first allocated, over any number of transfers."""
+    return payment_checks.payment_origin_chains(load_billing_tables(spark, source))
+
+
+def suspected_double_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments that an account probably made twice within a week."""
+    return payment_checks.suspected_double_payments(load_billing_tables(spark, source))
+
+
 def mark_invoiced_installments(
     spark: SparkSession, source: str, target: str | None = None, params: InvoiceParams = EXAMPLE_PERIOD
 ) -> DataFrame:

@@ -81,3 +81,11 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return f"{base.rstrip('/')}/billcycle/{name}-{uuid.uuid4().hex}"
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """`df`, computed once, written to a new shared folder and read back, so
+    that later steps neither repeat the work nor depend on who did it."""
+    path = f"{shared_work_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
