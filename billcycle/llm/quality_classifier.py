@@ -17,14 +17,14 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billcycle.llm.storage import saved, sent_if_small
 from billcycle.llm.words import in_slices
 
-#: Examples of each label that a model is fitted on, at most, and characters of each.
+#: Examples of each label that a model is fitted on, at most.
 EXAMPLES = 3000
-EXAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112_640
 _LEVEL = 3
 
@@ -61,28 +61,44 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Quality
     `label`, 1 for good and 0 for bad; rows with others or null are ignored).
 
     Up to `examples` documents of each label are used, picked by a hash of
-    doc_id, and up to `EXAMPLE_CHARS` characters of each. The curve weighs
-    them so that both labels count as often as in all of `labels`. Without
-    examples of both labels, every score is the share of label 1, 0.5 without any.
+    doc_id, with their whole texts. Spark tasks train the dictionaries on half
+    of them and measure the other half; only the results come to the driver. The
+    curve weighs them so that both labels count as often as in all of `labels`.
+    Without examples of both labels, every score is the share of label 1, 0.5 without any.
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int")).where("label in (0, 1)")
     total = dict(labels.groupBy("label").count().collect())
     picked = [labels.where(F.col("label") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for q in (0, 1)]
     # at most 2 * examples rows, so that they can go to every task
-    rows = docs.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select(
-        "label", "doc_id", F.coalesce(F.substring("text", 1, EXAMPLE_CHARS), F.lit("")).alias("text")
+    texts = docs.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select(
+        "label", "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
-    texts: tuple[list[str], list[str]] = ([], [])
-    for label, _, text in sorted(rows.collect()):
-        texts[label].append(text)
-    if min(map(len, texts)) < 2:
+    texts = saved(texts, "examples")
+    number = F.row_number().over(Window.partitionBy("label").orderBy("doc_id"))
+    halves = sent_if_small(texts.select("label", "doc_id", (number % 2 == 1).alias("trains")), "halves")
+    texts = texts.join(halves, ["label", "doc_id"])
+    trained = dict(texts.where("trains").groupBy("label").applyInArrow(_trained, "label int, dictionary binary").collect())
+    measured = partial(_measured, model=QualityModel((trained.get(0, b""), trained.get(1, b"")), (0.0,) * 4))
+    seen: tuple[list, list] = ([], [])
+    for label, features in sorted(texts.where("not trains").mapInArrow(measured, "label int, features array<double>").collect()):
+        seen[label].append(features)
+    if not all(seen):
         share = (total.get(1, 0) + 1) / (sum(total.values()) + 2)
         return QualityModel((b"", b""), (0.0, 0.0, 0.0, float(np.log(share / (1 - share)))))
-    model = QualityModel(tuple(_dictionary([t.encode() for t in own[::2]]) for own in texts), (0.0,) * 4)
-    seen = [np.array([model.features(t) for t in own[1::2]]) for own in texts]
     weigh = np.concatenate([np.full(len(x), total[q] / len(x)) for q, x in enumerate(seen)])
     truth = np.repeat([0.0, 1.0], [len(x) for x in seen])
-    return QualityModel(model.dictionaries, _fitted(np.concatenate(seen), truth, weigh / weigh.mean()))
+    return QualityModel(measured.keywords["model"].dictionaries, _fitted(np.array([*seen[0], *seen[1]]), truth, weigh / weigh.mean()))
+
+
+def _trained(rows: pa.Table) -> pa.Table:
+    samples = [text.encode() for text in rows.sort_by("doc_id").column("text").to_pylist()]
+    return pa.table({"label": rows.column("label")[:1], "dictionary": pa.array([_dictionary(samples)], pa.binary())})
+
+
+def _measured(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        features = [[float(f) for f in model.features(text)] for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(features, pa.list_(pa.float64()))], ["label", "features"])
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -103,7 +103,8 @@ URL_RULES = {
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every page's address, allowed or blocked by a rule or by its template's record."""
-    return judged_urls(_table(spark, source, "pages"), URL_RULES)
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return judged_urls(_table(spark, source, "pages"), rules)
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:

@@ -90,6 +90,10 @@ def test_licence_texts_and_versions_are_told_apart(documents, prose):
     assert [r.doc_id for r in license_notices(documents([prose(1), f"{prose(2)} {own}"]), {"own": own}).collect()] == [1]
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+
+
 def test_urls_follow_the_longest_rule_or_their_template(spark):
     rules = {"net/": "allow", "example.net/ads/": "block", "org/": "block", "good.org/": "allow"}
     urls = {
@@ -102,7 +106,7 @@ def test_urls_follow_the_longest_rule_or_their_template(spark):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "extra") for i, u in enumerate(urls)], "page_id bigint, url string, template string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged_urls(pages, rules).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged_urls(pages, rule_table(spark, rules)).collect()}
     assert got == dict(enumerate(urls.values()))
 
 
@@ -111,5 +115,43 @@ def test_a_template_goes_with_nearly_all_of_its_pages(spark):
     pages = spark.createDataFrame(
         [(i, f"http://shop.test/item/{i}") for i in range(10, 43)] + [(99, "http://shop.test/about/us")], "page_id bigint, url string"
     )
-    got = {r.page_id: r.verdict for r in judged_urls(pages, rules).collect()}
+    got = {r.page_id: r.verdict for r in judged_urls(pages, rule_table(spark, rules)).collect()}
     assert got[41] == "block" and got[99] == "allow"
+
+
+def verdicts(spark, urls, rules):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: r.verdict for r in judged_urls(pages, rule_table(spark, rules)).collect()}
+    return {url: got[i] for i, url in enumerate(urls)}
+
+
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    deep = "http://a.test/a/b/c/d/e/f/g/h"
+    urls = [f"{deep}/{kind}/{i}.html" for kind in ("bad", "good") for i in range(60)]
+    got = verdicts(spark, urls, {f"a.test/a/b/c/d/e/f/g/h/bad/{i}.": "block" for i in range(30)})
+    assert {u for u, v in got.items() if v == "block"} == set(urls[:60])
+    assert verdicts(spark, [], {"a/": "block"}) == {}
+
+
+def test_known_pages_decide_however_many_others_there_are(spark):
+    urls = [f"http://b.test/ads/{i}" for i in range(1000, 1500)] + [f"http://b.test/news/{i}" for i in range(1000, 1100)]
+    rules = {f"b.test/ads/{i}": "block" for i in range(1000, 1040)} | {f"b.test/news/{i}": "allow" for i in range(1000, 1040)}
+    got = verdicts(spark, urls, rules)
+    assert {u for u, v in got.items() if v == "block"} == set(urls[:500])
+
+
+def test_any_number_of_rules_is_looked_up(spark):
+    rules = {f"{i}.test/{'x' * (i % 40)}": "block" for i in range(100_000)} | {"77.test/xx": "allow"}
+    got = verdicts(spark, ["http://www.77.test/" + "x" * 50, "http://77.test/xxa", "http://77.test/", "http://test/"], rules)
+    assert list(got.values()) == ["block", "allow", "allow", "allow"]
+
+
+def test_classifier_learns_from_the_end_of_long_texts(spark, documents, prose):
+    """All texts begin alike for 25,000 characters; only what follows tells them apart."""
+    start = prose(999, 6000)
+    texts = [start + (prose(i, 3000) if i % 2 else prose(i, 3000).replace(" ", "%%% ")) for i in range(60)]
+    assert len(start) > 25_000
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, label int")
+    docs = documents(texts)
+    got = {r.doc_id: r.score for r in quality_classifier.scored(docs, quality_classifier.fit(docs, labels)).collect()}
+    assert sum((got[i] >= 0.5) == (i % 2 == 1) for i in range(40, 60)) >= 19
