@@ -26,6 +26,7 @@ from billcycle.operators.runs import (
     runs_from_frame,
 )
 from billcycle.plans import (
+    amount_sketches,
     credits,
     debts,
     documents,
@@ -38,6 +39,7 @@ from billcycle.plans import (
     quality,
     service_charge,
     statements,
+    suspense,
     write_offs,
 )
 from billcycle.plans.cycles import cycle_params, invoice_cycle_lines
@@ -473,6 +475,18 @@ def payment_origin_chains(spark: SparkSession, source: str) -> DataFrame:
     return payment_checks.payment_origin_chains(load_billing_tables(spark, source))
 
 
+def payment_subset_match(spark: SparkSession, source: str) -> DataFrame:
+    """Open installments that settle an amount held in suspense exactly."""
+    return suspense.payment_subset_match(load_billing_tables(spark, source))
+
+
+def amount_sketches_by_cycle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Distribution of issued amounts over every span of months, from summaries saved under `target`, one a month."""
+    target = target or shared_work_dir(spark, "amount_sketches_by_cycle")
+    deliver(amount_sketches.monthly_sketches(read_table(spark, source, "issued_invoice_lines")), target)
+    return amount_sketches.amounts_by_span(read_delivered(spark, target))
+
+
 def suspected_double_payments(spark: SparkSession, source: str) -> DataFrame:
     """Payments that an account probably made twice within a week."""
     return payment_checks.suspected_double_payments(load_billing_tables(spark, source))

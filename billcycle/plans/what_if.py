@@ -1,9 +1,9 @@
 """What-if on the pending-cancellation switch.
 
-The invoice is computed for switch values 0, 1 and 2 in one job (three
-parameter sets bound as three runs per account) and compared per account:
-value 1 also bills terms pending cancellation in the rules that honour the
-switch, and any value other than 0 or 1 empties those rules.
+Per account, the invoice with the switch at 0, at 1 and at 2: 1 also bills
+terms pending cancellation in the rules that test the switch, and any value
+but 0 and 1 empties those rules. The lines of the others are the same each
+time, so two runs per account, for 0 and 1, give all three.
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ from billcycle.plans.invoice import invoice_lines
 from billcycle.sources.tables import BillingTables
 
 SWITCH_VALUES = (0, 1, 2)
+#: Rules that test the switch.
+SWITCHED_RULES = ("R01", "R05", "R07", "R09")
 
 
 def pending_cancel_what_if(t: BillingTables, params: InvoiceParams) -> DataFrame:
-    sets = [params.with_switch(v) for v in SWITCH_VALUES]
+    sets = [params.with_switch(v) for v in SWITCH_VALUES[:2]]
     runs = invoice_runs(t.billing_accounts, sets)
     lines = invoice_lines(t, runs)
     aggs = []
-    for k, v in enumerate(SWITCH_VALUES):
-        in_set = F.col("run_period") == k
+    for v in SWITCH_VALUES:
+        in_set = F.col("run_period") == v if v < 2 else (F.col("run_period") == 0) & ~F.col("rule_id").isin(*SWITCHED_RULES)
         aggs.append(F.count(F.when(in_set, 1)).alias(f"lines_{v}"))
         aggs.append(money(F.sum(F.when(in_set, F.col("invoice_amount")))).alias(f"total_{v}"))
     per_account = lines.groupBy("run_account_id").agg(*aggs)

@@ -13,6 +13,8 @@ from billcycle import jobs
 from billcycle.plans.debts import oldest_debt_first
 from billcycle.plans.line_changes import SAME_LINE
 from billcycle.plans.payment_checks import payment_origin_chains, suspected_double_payments
+from billcycle.plans.suspense import payment_subset_match
+from billcycle.plans.table_digests import differing_keys, differing_ranges, range_digests
 from billcycle.sources.schema import BILLING_SCHEMAS
 from billcycle.sources.tables import load_billing_tables
 
@@ -123,3 +125,55 @@ def test_changes_turn_one_bill_into_the_next(spark, small_tables):
                 seen += 1
             assert +bill == lines.get(now, Counter())
     assert seen and not changes
+
+
+def test_suspense_is_matched_whenever_a_set_fits(spark, ledger):
+    rng = random.Random(8)
+    cols = ["redistributed_amount", "written_off_amount", "closed_to_credit_amount", "closed_to_cash_amount"]
+    zero = dict.fromkeys(cols, Decimal(0))
+    balance = {i: rng.choice([3, 3, 5, 8.25, 14, 20, 20, 41]) for i in range(60)}
+    schedules = [
+        {"schedule_id": i, "item_id": 1, "account_id": i % 6, "schedule_amount": Decimal(str(b)), **zero} for i, b in balance.items()
+    ]
+    amounts = {i: Decimal(rng.randrange(1, 400)) / 4 for i in range(100)}
+    held = [{"allocation_id": i, "payment_id": 1, "account_id": i % 7, "allocation_type": "su ", "amount": a} for i, a in amounts.items()]
+    got = {r.allocation_id: r.schedule_ids for r in payment_subset_match(ledger(item_schedules=schedules, payment_allocations=held)).collect()}
+    for i, amount in amounts.items():
+        sums = {0}
+        for k, b in balance.items():
+            if k % 6 == i % 7:
+                sums |= {s + b for s in sums}
+        assert (i in got) == (float(amount) in sums)
+        if i in got:
+            assert len(set(got[i])) == len(got[i]) and {k % 6 for k in got[i]} == {i % 7}
+            assert sum(balance[k] for k in got[i]) == float(amount)
+
+
+def test_sketches_give_amounts_near_the_asked_rank(spark, small_tables, scratch_dir):
+    lines = spark.read.parquet(f"{small_tables}/issued_invoice_lines.parquet").where("invoice_date is not null and invoice_amount is not null")
+    months: dict = {}
+    for row in lines.collect():
+        months.setdefault(row.invoice_date.date().replace(day=1), []).append(row.invoice_amount)
+    got = jobs.amount_sketches_by_cycle(spark, small_tables, f"{scratch_dir}/sketches").collect()
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    for row in got:
+        own = sorted(a for m, held in months.items() if row.first_month <= m <= row.last_month for a in held)
+        assert row.lines == len(own)
+        for q, amount in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
+            low, high = own.index(amount) + 1, len(own) - own[::-1].index(amount)
+            assert low - max(1, len(own) / 100) <= q * len(own) <= high + max(1, len(own) / 100)
+
+
+def test_digests_lead_to_the_rows_that_differ(spark):
+    rng = random.Random(2)
+    rows = [(k, rng.choice([None, "a", "b"]), rng.choice([None, "a", "b"])) for k in range(-30_000, 30_000, 7)]
+    table = spark.createDataFrame(rows, "id bigint, x string, y string")
+    swapped = next(r for r in rows[100:] if r[1] is None and r[2])
+    other = [(k, y, x) if k == swapped[0] else (k, x, y) for k, x, y in rows[3:]] + [rows[-1], (2_000_000, None, None)]
+    copy = spark.createDataFrame(rng.sample(other, len(other)), table.schema)
+    ranges = differing_ranges(range_digests(table, "id"), range_digests(copy, "id"))
+    assert {r.first for r in ranges.collect()} == {k - k % 1000 for k in (rows[0][0], swapped[0], rows[-1][0], 2_000_000)}
+    want = {(k, 1, 0) for k, *_ in rows[:3]} | {(swapped[0], 1, 1), (rows[-1][0], 1, 2), (2_000_000, 0, 1)}
+    assert {tuple(r) for r in differing_keys(table, copy, ranges, "id").collect()} == want
+    same = differing_ranges(range_digests(table, "id"), range_digests(table.repartition(3), "id"))
+    assert differing_keys(table, table, same, "id").count() == 0
