@@ -4,7 +4,7 @@ Everything here is built from Spark's own functions and runs in the JVM,
 without a shuffle. Each rule's cost and the share of documents that it
 rejects are measured on a sample. The rules then form one expression that
 stops at the first rule a document fails, so the order changes the time
-taken and the rule that is named, never which documents are kept.
+taken, never the result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billcycle.llm.storage import saved
+
 SAMPLE_ROWS = 2000
+MOST_REPEATS = 512
 _GAP = r"[\x20\x09-\x0D]+"
 _GAPS = " \t\n\x0b\x0c\r"
 
@@ -87,23 +90,46 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
+def sampled(docs: DataFrame) -> DataFrame:
+    """About `SAMPLE_ROWS` rows of `docs`, the same ones each time, from all over the table: a hash of `doc_id` picks them."""
+    parts = 1 << 40
+    share = min(1.0, SAMPLE_ROWS / max(docs.select("doc_id").count(), 1))
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts))
+
+
 def cascade_order(docs: DataFrame, rules: dict[str, Callable[[], Column]] = RULES) -> list[str]:
-    """The rules' names, the one that rejects most per second first, as
-    measured on `SAMPLE_ROWS` rows of `measured` documents."""
-    sample = docs.limit(SAMPLE_ROWS).cache()
-    rows = max(sample.count(), 1)
+    """The rules' names, the one that rejects most per second first, as measured
+    on a sample of `docs` (`doc_id`, `text`). A rule is repeated until it takes
+    several times as long as a job that does nothing."""
+    sample = saved(measured(sampled(docs)), "rules-sample")
+
+    def timed(fails: Column, times: int) -> tuple[float, int]:
+        rows = sample.withColumn("_time", F.explode(F.sequence(F.lit(1), F.lit(times))))
+        began = time.perf_counter()
+        rejected = rows.agg(F.count_if(fails & (F.col("_time") > 0))).first()[0]
+        return time.perf_counter() - began, rejected // times
+
+    timed(F.lit(False), 1)
+    idle = min(timed(F.lit(False), 1)[0] for _ in range(3))
     worth = {}
     for name, fails in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails())).first()[0]
-        worth[name] = rejected / rows / (time.perf_counter() - began)
-    sample.unpersist()
+        times, (seconds, rejected) = 1, timed(fails(), 1)
+        while seconds < 3 * idle and times < MOST_REPEATS:
+            times *= 8
+            seconds, rejected = timed(fails(), times)
+        worth[name] = rejected * times / max(seconds - idle, 1e-6)
     return sorted(rules, key=lambda name: -worth[name])
 
 
 def judged(docs: DataFrame, rules: dict[str, Callable[[], Column]] = RULES) -> DataFrame:
-    """`measured` documents with `failed_rule`, the first that the document fails; null: none, it is good."""
-    failed = F.lit(None).cast("string")
+    """`docs`, `measured`, with `failed_rule`: null if the document passes all
+    rules. A document is done with at the first rule that it fails, in the order
+    of `cascade_order`. Of those it fails, the first in the order of `rules` is
+    named, so that repeated runs agree."""
+    fails = F.lit(False)
     for name in reversed(cascade_order(docs, rules)):
-        failed = F.when(rules[name](), F.lit(name)).otherwise(failed)
-    return docs.withColumn("failed_rule", failed)
+        fails = F.when(rules[name](), True).otherwise(fails)
+    named = F.lit(None).cast("string")
+    for name in reversed(rules):
+        named = F.when(rules[name](), F.lit(name)).otherwise(named)
+    return measured(docs).withColumn("failed_rule", F.when(fails, named))

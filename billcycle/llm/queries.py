@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """What the quality rules measure in every document, and whether it passes them all."""
-    verdicts = quality_rules.judged(quality_rules.measured(_table(spark, source, "documents")))
+    verdicts = quality_rules.judged(_table(spark, source, "documents"))
     base_failed = quality_rules.RULES["few_words"]() | quality_rules.RULES["repeated_phrases"]()
     return verdicts.select(
         *[c for c in verdicts.columns if c not in ("text", "failed_rule")],

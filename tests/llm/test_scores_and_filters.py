@@ -8,7 +8,7 @@ from collections import Counter
 
 from billcycle.llm import language_model, quality_classifier
 from billcycle.llm.license_scan import GRANTS, NOTICES, license_notices
-from billcycle.llm.quality_rules import RULES, judged, measured
+from billcycle.llm.quality_rules import RULES, judged
 from billcycle.llm.url_filter import judged_urls
 from tests.llm.conftest import ODD_TEXTS
 
@@ -67,7 +67,8 @@ def test_measures_equal_plain_counts(documents, prose):
         again = {k for j in range(len(w) - 2) if runs[tuple(w[j : j + 3])] > 1 for k in (j, j + 1, j + 2)}
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         want[i] = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
-    got = judged(measured(documents(texts))).collect()
+    got = judged(documents(texts)).collect()
+    assert got == judged(documents(texts)).collect() and judged(documents(texts).where("false")).count() == 0
     assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got} == want
     assert got[0].failed_rule is None and all(r.failed_rule in RULES for r in got[1:])
 
