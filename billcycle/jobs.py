@@ -37,6 +37,7 @@ from billcycle.plans import (
     line_changes,
     payment_checks,
     quality,
+    reconciliation,
     service_charge,
     statements,
     suspense,
@@ -460,6 +461,11 @@ def invoice_line_changes(spark: SparkSession, source: str) -> DataFrame:
     return line_changes.invoice_line_changes(runs, invoice_runs_by_cycle_table(spark, source))
 
 
+def installment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Installments whose closed amounts differ from the payments, credits and write-offs recorded for them."""
+    return reconciliation.installment_reconciliation(load_billing_tables(spark, source))
+
+
 def oldest_debt_first(spark: SparkSession, source: str) -> DataFrame:
     """Which payment covered which installment when the oldest debt is paid first."""
     return debts.oldest_debt_first(load_billing_tables(spark, source))
