@@ -114,7 +114,8 @@ def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     Lines are cut at \\n; null and empty texts are one empty line, and the text that is left is never null. A
     document that repeats a line within itself keeps or loses all of them.
-    Needs a unique `doc_id`; other columns are returned as they are.
+    Needs a unique `doc_id`; other columns are returned as they are, but for
+    those named like the two new ones, which these replace.
     """
     shared = saved(index.shared_lines(), "shared-lines")  # written, so that Spark can split a line that many documents hold
     held = index.spark.read.schema(_KEYS).parquet(*[f"{index.path}/changes-{v}" for v in range(1, index.version + 1)])
@@ -130,7 +131,8 @@ def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     done = rows.join(drops, "doc_id", "left").mapInArrow(
         _rewritten, f"doc_id bigint, text string, n_lines bigint, n_dropped bigint, others {kind}"
     )
-    return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns], "n_lines", "n_dropped")
+    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in own], "n_lines", "n_dropped")
 
 
 def _keys_of(text: bytes) -> list[bytes | None]:

@@ -151,3 +151,15 @@ def test_benchmark_matches_equal_a_plain_search(spark, documents, prose, monkeyp
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     got = decontamination.contamination(documents(texts), benchmark).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"]), r.contaminated) for r in got} == want
+
+
+def test_columns_named_like_the_counts_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a line that is shared", "x", 7), (2, "a line that is shared\nb", "y", 8)], "doc_id long, text string, n_dropped string, n_lines int")
+    index = LineIndex(spark)
+    index.insert(docs)
+    rows = {tuple(r) for r in without_shared_lines(docs, index).where("n_dropped >= 0").collect()}
+    assert rows == {(1, "a line that is shared", 1, 0), (2, "b", 2, 1)}
+    nothing = docs.where("false")
+    index = LineIndex(spark)
+    index.insert(nothing)
+    assert without_shared_lines(nothing, index).count() == 0
