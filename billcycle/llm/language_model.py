@@ -5,200 +5,164 @@ share one vocabulary. Each predicts every word from the one before it. A
 document's score is the difference of their losses for each word: the higher,
 the more it reads like the target.
 
-The models are a table with a row for every word and pair of words that comes
-up more than once, however many there are. A document's loss is a sum over its
-words and pairs: all words as if they were unknown, and what the table has to
-change for each. Very common words and pairs, of which there are never many,
-are also sent to the tasks, so that only the others have to be joined.
+The models know every word and pair of words that comes up more than once,
+however many there are, so no task can hold them. Documents are dealt into
+blocks and the range of word hashes into shards. A block sends each shard
+the words and pairs it has there, once each and with their numbers; the shard adds up
+all blocks and answers with the totals, in the order in which it was asked. What
+travels is one packed array for each block and shard, and a word that is
+everywhere counts once in a block, so no shard is hot. Blocks and shards have
+a fixed size; their number grows with the text. Where there are so many shards that a
+block has only a few words for each, the arrays save nothing over single rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.llm.storage import saved
-from billcycle.llm.words import NOT_SPACE, Words, hashed_words, in_slices
+from billcycle.llm.words import NOT_SPACE, Words, hashed_words
 
 #: Rarer words and pairs than this are chance.
 LEAST_COUNT = 2
 #: How far a pair's own count is believed, beside that of its second word.
 PAIR_WEIGHT = 0.7
-#: Words and pairs from this share of all words on are looked up without a join. Scores don't depend on it.
-COMMON_SHARE = 2.0**-20
+#: Bytes of text for each block of documents and for each shard of the models. Scores don't depend on them.
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 #: Losses are added up in whole parts of a nat, so that sums don't depend on their order.
 PARTS = 1 << 24
-#: Stand in the place of a word: all words of the table, and the start of a text.
-_ALL, _START = 0, 1
-_HELD = 3_000_000
+#: Stands in the place of a word before the first of a text. Keys of words are even, all others odd.
+_START = np.uint64(1)
+#: Bytes of a key that are sent. The shard tells the rest: it has more in common the more shards there are.
+_SENT = 6
 _MODELS = ("background", "target")
 
 
-@dataclass(frozen=True)
-class DifferenceModel:
-    """`unknown`, both models' losses for an unknown word, and what known words
-    and pairs change in them: tables of `key`, `background` and `target`."""
-
-    unknown: tuple[int, int]
-    common: pa.Table
-    others: DataFrame
-
-
-def fit(background: DataFrame, target: DataFrame) -> DifferenceModel:
-    """Models of two tables with `text`. Words are runs between ASCII white
-    space, with A-Z as a-z; null and empty texts have none."""
-    none = F.lit(0).cast("bigint")
-    both = [
-        table.select("text").mapInArrow(_counts, "key bigint, before bigint, n bigint").select("key", "before", *columns)
-        for table, columns in (
-            (background, (F.col("n").alias("background"), none.alias("target"))),
-            (target, (none.alias("background"), F.col("n").alias("target"))),
-        )
-    ]
-    counted = both[0].unionByName(both[1]).groupBy("key", "before").agg(*[F.sum(m).alias(m) for m in _MODELS])
-    marks = (F.col("before") == 0) & F.col("key").isin(_ALL, _START)
-    counted = saved(counted.where((F.col("background") >= LEAST_COUNT) | marks), "counted")
-    words = counted.where("before = 0").drop("before")
-    total = words.where(F.col("key") == _ALL).first() or {m: 0 for m in _MODELS}
-    known = words.where(~F.col("key").isin(_ALL, _START)).agg(F.count("*").alias("words"), *[F.coalesce(F.sum(m), none).alias(m) for m in _MODELS]).first()
-    size = {m: total[m] + known["words"] + 1 for m in _MODELS}  # every word, and the unknown one, counts once more
-    unknown = {m: -np.log((1 - PAIR_WEIGHT) * (total[m] - known[m] + 1) / size[m]) for m in _MODELS}
-
-    def alone(m: str, count: Column) -> Column:
-        return (1 - PAIR_WEIGHT) * (count + 1) / size[m]
-
-    def parts(change: Column, m: str) -> Column:
-        return F.round(change * PARTS).cast("bigint").alias(m)
-
-    of_words = words.where(~F.col("key").isin(_ALL, _START)).select(
-        "key", F.col("background").alias("n"), *[parts(-F.log(alone(m, F.col(m))) - float(unknown[m]), m) for m in _MODELS]
-    )
-    turned = F.col("key").bitwiseXOR(F.col("before"))
-    own = F.shiftrightunsigned(turned, 1).bitwiseOR(F.shiftleft(turned, 63))  # undoes _pair()
-    pairs = counted.where("before <> 0").withColumn("own", own)
-    pairs = pairs.join(words.toDF("before", *[f"before_{m}" for m in _MODELS]), "before")
-    pairs = pairs.join(words.toDF("own", *[f"own_{m}" for m in _MODELS]), "own")
-
-    def gain(m: str) -> Column:
-        chance = F.col(m) / F.greatest(f"before_{m}", F.lit(1))
-        return parts(-F.log1p(PAIR_WEIGHT * chance / alone(m, F.col(f"own_{m}"))), m)
-
-    model = saved(of_words.unionByName(pairs.select("key", F.col("background").alias("n"), *[gain(m) for m in _MODELS])), "model")
-    common = F.col("n") >= total["background"] * COMMON_SHARE  # at most 1 / COMMON_SHARE words and as many pairs
-    return DifferenceModel(
-        tuple(round(float(unknown[m]) * PARTS) for m in _MODELS),
-        model.where(common).drop("n").toArrow().sort_by("key"),
-        model.where(~common).drop("n"),
-    )
-
-
-def scored(docs: DataFrame, model: DifferenceModel) -> DataFrame:
+def scored(docs: DataFrame, target: Column, background: Column | None = None) -> DataFrame:
     """`doc_id`, `n_words`, `background_loss`, `target_loss` (nats a word) and
     `score`, the first less the second, of every document of `docs` (unique `doc_id`,
-    `text`; more columns are ignored). Texts without words have losses and score 0."""
-    sent = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in model.common.columns])
-    found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        partial(_looked_up, common=sent, unknown=model.unknown),
-        "doc_id bigint, key bigint, times int, n_words bigint, background bigint, target bigint",
+    `text`; more columns are ignored).
+
+    `target` and `background` are conditions on `docs` that say which documents each model learns
+    from; null is no, and without `background` it learns from all. Words are runs between ASCII
+    white space, with A-Z as a-z. Texts without words, null ones too, have losses and score 0."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
+    learned = [F.coalesce(c, F.lit(False)).alias(m) for m, c in zip(_MODELS, (F.lit(True) if background is None else background, target), strict=True)]
+    dealt = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *learned)
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    asked = dealt.groupBy("block").applyInArrow(
+        lambda docs: _asked(docs, shards), "block bigint, shard bigint, keys binary, background binary, target binary"
+    )
+    sums = [f"{kind}_{m}" for kind in ("all", "unknown") for m in _MODELS]
+    answers = asked.groupBy("shard").applyInArrow(
+        _answered,
+        "block bigint, shard bigint, background binary, target binary, words bigint, " + ", ".join(f"{s} bigint" for s in sums),
+    )
+    answers = saved(answers, "answers")
+    whole = answers.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in ("words", *sums)]).first()
+    # every known word, and the unknown one, counts once more
+    shares = [(whole[f"unknown_{m}"] + 1, whole[f"all_{m}"] + whole["words"] + 1) for m in _MODELS]
+
+    answers = answers.select("block", "shard", *_MODELS)
+    losses = dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda docs, answers: _losses(docs, answers, shares), "doc_id bigint, n_words bigint, background bigint, target bigint"
     )
-    others = model.others.toDF("key", *[f"other_{m}" for m in _MODELS])
-    sums = [F.sum(F.col(m) + F.col("times") * F.coalesce(f"other_{m}", F.lit(0))).alias(m) for m in _MODELS]
-    losses = found.join(others, "key", "left").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), *sums)
     mean = {m: F.col(m) / PARTS / F.greatest("n_words", F.lit(1)) for m in _MODELS}
     return losses.select(
         "doc_id", "n_words", *[mean[m].alias(f"{m}_loss") for m in _MODELS], (mean["background"] - mean["target"]).alias("score")
     )
 
 
-def _pair(before: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """A key for two words in a row, from which either gives the other."""
-    return before ^ ((own << np.uint64(1)) | (own >> np.uint64(63)))
-
-
-def _before(found: Words) -> np.ndarray:
-    before = np.concatenate([np.zeros(1, np.uint64), found.hashes[:-1]])[: len(found.hashes)]
-    before[found.first[:-1][found.counts > 0]] = _START
-    return before
-
-
-def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """`key`, `before` and `n` with each key once."""
-    key, before, n = (np.concatenate(p) for p in zip(*parts, strict=True))
-    order = np.argsort(key)
-    key = key[order]
-    lead = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return key[lead], before[order[lead]], np.add.reduceat(n[order], lead)
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often words (`before` is 0) and pairs come up; they may come again in a later batch."""
-
-    def batch(key: np.ndarray, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(before, kind="stable")  # equal values in a row take less room in a shuffle
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key[order].view(np.int64)), pa.array(before[order].view(np.int64)), pa.array(n[order])], ["key", "before", "n"]
-        )
-
-    held, size = [], 0
-    for part in in_slices(batches):
-        found = hashed_words(part.column("text"), NOT_SPACE)
-        own, before = found.hashes, _before(found)
-        marks = np.array([_ALL, _START], np.uint64)
-        new = _summed([
-            (own, np.zeros(len(own), np.uint64), np.ones(len(own), np.int64)),
-            (_pair(before, own), before, np.ones(len(own), np.int64)),
-            (marks, np.zeros(2, np.uint64), np.array([len(own), np.count_nonzero(found.counts)])),
-        ])
-        held.append(new)
-        size += len(new[0])
-        if size > _HELD:
-            held = [_summed(held)]
-            size = len(held[0][0])
-            if size > _HELD // 2:
-                yield batch(*held[0])
-                held, size = [], 0
-    if held:
-        yield batch(*_summed(held))
-
-
-def _looked_up(batches: Iterator[pa.RecordBatch], common: Broadcast, unknown: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    """For each text a row with its number of words and its losses by common
-    words and pairs, and a row for each of its other words and pairs."""
-    known, *changes = common.value
-    for batch in in_slices(batches):
-        found = hashed_words(batch.column("text"), NOT_SPACE)
-        n, rows = found.counts, np.arange(batch.num_rows)
-        losses, rest = [n * u for u in unknown], []
-        text = np.repeat(rows, n)
-        for key in (found.hashes, _pair(_before(found), found.hashes)):
-            key = key.view(np.int64)
-            hit = np.zeros(len(key), bool)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                hit = known[at] == key
-                for loss, change in zip(losses, changes, strict=True):
-                    run = np.concatenate([[0], np.cumsum(np.where(hit, change[at], 0))])
-                    loss += run[found.first[1:]] - run[found.first[:-1]]
-            rest.append((text[~hit], key[~hit]))
-        place, key = (np.concatenate(r) for r in zip(*rest, strict=True))
-        order = np.lexsort((key, place))
-        place, key = place[order], key[order]
-        lead = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])[: len(key)])
-        times = np.diff(np.append(lead, len(key)))
-        doc_id, none = batch.column("doc_id"), np.zeros(len(lead), np.int64)
-        # a text's own row takes part in the join no times, under a key that spreads such rows
-        own = pa.RecordBatch.from_arrays(
-            [doc_id, doc_id, pa.array(np.zeros(len(n), np.int32)), pa.array(n), *map(pa.array, losses)],
-            ["doc_id", "key", "times", "n_words", *_MODELS],
-        )
-        yield own
-        yield pa.RecordBatch.from_arrays(
-            [doc_id.take(pa.array(place[lead])), pa.array(key[lead]), pa.array(times.astype(np.int32)), *[pa.array(none)] * 3], own.schema.names
-        )
+@dataclass(frozen=True)
+class _Block:
+    """`keys` of all words, pairs and starts of a block's texts, in order and once each, and
+    the place among them of each text's start, each word and each word's pair with the one before it."""
+
+    words: Words
+    keys: np.ndarray
+    starts: np.ndarray
+    own: np.ndarray
+    pair: np.ndarray
+
+
+def _block(docs: pa.Table) -> _Block:
+    words = hashed_words(_whole(docs, "text"), NOT_SPACE)
+    own = words.hashes & ~_START
+    first = words.first[:-1][words.counts > 0]
+    before = np.roll(own, 1)
+    before[first] = _START
+    pair = (before ^ ((own << np.uint64(1)) | (own >> np.uint64(63)))) | _START
+    keys, at = np.unique(np.concatenate([np.full(len(first), _START), own, pair]), return_inverse=True)
+    return _Block(words, keys, *np.split(at, [len(first), len(first) + len(own)]))
+
+
+def _whole(table: pa.Table, column: str) -> pa.Array:
+    return pa.concat_arrays(table[column].chunks) if table[column].num_chunks else pa.array([], table[column].type)
+
+
+def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
+
+
+def _cut(values: np.ndarray, ends: Iterable[int]) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(values, ends)], pa.binary())
+
+
+def _asked(docs: pa.Table, shards: int) -> pa.Table:
+    """For each shard the keys that a block has there, and how often its documents for each model have them."""
+    block = _block(docs)
+    n, high = block.words.counts, np.uint64(32)
+    text = np.concatenate([np.flatnonzero(n), *[np.repeat(np.arange(len(n)), n)] * 2])
+    at = np.concatenate([block.starts, block.own, block.pair])
+    counts = [
+        np.bincount(at[_whole(docs, m).to_numpy(zero_copy_only=False)[text]], minlength=len(block.keys)).astype(np.int32) for m in _MODELS
+    ]
+    shard, first = np.unique(((block.keys >> high) * np.uint64(shards)) >> high, return_index=True)
+    sent = block.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT]
+    columns = [_cut(values, first[1:]) if len(first) else pa.array([], pa.binary()) for values in (sent, *counts)]
+    place = pa.array(np.full(len(shard), docs["block"][0].as_py(), np.int64))
+    return pa.Table.from_arrays([place, pa.array(shard.astype(np.int64)), *columns], ["block", "shard", "keys", *_MODELS])
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """For each block the totals of the keys that it sent, 0 for those too rare to be known.
+    The first row also has the shard's part of what is known of all words."""
+    sent = _joined(asked["keys"], np.uint8).reshape(-1, _SENT)
+    keys = np.zeros((len(sent), 8), np.uint8)
+    keys[:, :_SENT] = sent
+    keys, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    totals = [np.bincount(at, _joined(asked[m], np.int32)).astype(np.int64) for m in _MODELS]
+    known, word = totals[0] >= LEAST_COUNT, keys & _START == 0
+    sums = [np.count_nonzero(known & word), *[t[word].sum() for t in totals], *[t[word & ~known].sum() for t in totals]]
+    ends = np.cumsum([len(k) // _SENT for k in asked["keys"].to_pylist()])[:-1]
+    rest = np.zeros(asked.num_rows - 1, np.int64)
+    return pa.Table.from_arrays(
+        [asked["block"], asked["shard"], *[_cut((t * known)[at], ends) for t in totals], *[pa.array(np.append(s, rest)) for s in sums]],
+        ["block", "shard", *_MODELS, "words", *[f"{kind}_{m}" for kind in ("all", "unknown") for m in _MODELS]],
+    )
+
+
+def _losses(docs: pa.Table, answers: pa.Table, shares: list[tuple[int, int]]) -> pa.Table:
+    """Each text's number of words and its loss by either model, in parts."""
+    block, answers = _block(docs), answers.sort_by("shard")
+    first = block.words.first
+    before = np.roll(block.own, 1)
+    before[first[:-1][block.words.counts > 0]] = block.starts
+    totals = [_joined(answers[m], np.int64) for m in _MODELS]
+    known, losses = totals[0][block.own] > 0, []
+    for total, (unknown, size) in zip(totals, shares, strict=True):
+        alone = np.where(known, total[block.own] + 1, unknown) / size
+        follows = total[block.pair] / np.maximum(total[before], 1)
+        parts = np.rint(-np.log(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * alone) * PARTS).astype(np.int64)
+        run = np.concatenate([np.zeros(1, np.int64), np.cumsum(parts)])
+        losses.append(run[first[1:]] - run[first[:-1]])
+    return pa.Table.from_arrays([_whole(docs, "doc_id"), *map(pa.array, (block.words.counts, *losses))], ["doc_id", "n_words", *_MODELS])

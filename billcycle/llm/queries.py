@@ -17,7 +17,7 @@ from billcycle.llm.license_scan import license_notices
 from billcycle.llm.line_dedup import LineIndex, without_shared_lines
 from billcycle.llm.near_duplicates import near_duplicates
 from billcycle.llm.packing import packed, token_pieces
-from billcycle.llm.storage import saved, sent_if_small
+from billcycle.llm.storage import sent_if_small
 from billcycle.llm.url_filter import judged_urls
 from billcycle.llm.web_archive import read_archives, write_archives
 
@@ -119,11 +119,9 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """How much more every document reads like those labelled good than like all documents."""
-    docs = _table(spark, source, "documents")
-    good = _table(spark, source, "labels").where("quality = 1").select("doc_id")
-    target = docs.select("doc_id", "text").join(sent_if_small(good, "good"), "doc_id", "left_semi")
-    target = saved(target.select("text"), "target")
-    return language_model.scored(docs, language_model.fit(docs, target))
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    good = _table(spark, source, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    return language_model.scored(docs.join(sent_if_small(good, "good"), "doc_id", "left"), F.col("good"))
 
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:

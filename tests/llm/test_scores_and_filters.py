@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import pairwise
+
+from pyspark.sql import functions as F
 
 from billcycle.llm import language_model, quality_classifier
 from billcycle.llm.license_scan import GRANTS, NOTICES, license_notices
@@ -12,6 +15,8 @@ from billcycle.llm.quality_rules import RULES, judged
 from billcycle.llm.url_filter import judged_urls
 from tests.llm.conftest import ODD_TEXTS
 
+LOWER = {c: c + 32 for c in range(65, 91)}
+
 
 def test_classifier_tells_unseen_text_apart(spark, documents, prose):
     texts = [prose(i) if i % 2 else prose(i).replace(" ", "%%% ") for i in range(120)]
@@ -30,31 +35,48 @@ def test_classifier_tells_unseen_text_apart(spark, documents, prose):
 def test_language_model_prefers_its_target(documents, prose):
     texts = [" ".join(prose(i % 2, 30).split()[i % 7 :]) for i in range(40)] + ODD_TEXTS
     docs = documents(texts)
-    model = language_model.fit(docs, docs.where("doc_id < 40 and doc_id % 2 = 1"))
-    got = {r.doc_id: r for r in language_model.scored(docs, model).collect()}
+    got = {r.doc_id: r for r in language_model.scored(docs, F.expr("doc_id < 40 and doc_id % 2 = 1")).collect()}
     assert min(got[i].score for i in range(1, 40, 2)) > max(got[i].score for i in range(0, 40, 2))
     assert got[40].n_words == 0 and got[40].score == 0
-    nothing = language_model.fit(docs.where("false"), docs.where("false"))
-    assert language_model.scored(docs, nothing).count() == len(texts)
+    nothing = language_model.scored(docs, F.lit(None).cast("boolean"), F.lit(False)).collect()
+    assert len(nothing) == len(texts) and {r.score for r in nothing} == {0}
+    assert language_model.scored(docs.where("false"), F.lit(True)).count() == 0
+
+
+def plain_losses(texts, learned):
+    """Mean loss of each text by a model of the texts with the numbers `learned`; words and pairs found once in all texts are unknown."""
+    runs = [["", *(w.translate(LOWER) for w in re.findall(r"[^\x20\x09-\x0D]+", t or ""))] for t in texts]
+
+    def counted(own):
+        return Counter(w for r in own for w in r[1:]), Counter(p for r in own for p in pairwise(r))
 
+    (every, every_pair), (words, pairs) = counted(runs), counted([runs[i] for i in learned])
+    known = {w for w, n in every.items() if n > 1}
+    size = words.total() + len(known) + 1
+    words[""] = sum(len(runs[i]) > 1 for i in learned)
+    rare = sum(n for w, n in words.items() if w and w not in known)
 
-def test_language_model_knows_rare_words_in_any_amount_of_text(documents, monkeypatch):
+    def loss(before, own):
+        follows = pairs[before, own] / max(words[before], 1) if every_pair[before, own] > 1 else 0
+        return -math.log(0.7 * follows + 0.3 * (words[own] + 1 if own in known else rare + 1) / size)
+
+    return [sum(loss(*p) for p in pairwise(r)) / max(len(r) - 1, 1) for r in runs]
+
+
+def test_losses_equal_plain_counts_however_the_text_is_dealt(documents, prose, monkeypatch):
     rare = [f"subject{i} term{i}" for i in range(3)]
-    texts = [r for r in rare for _ in range(2)] + ["common words " * 200_000, "subject0 term1", "never seen"]
-    docs = documents(texts)
+    texts = [r for r in rare for _ in range(2)] + ["common words " * 200_000, "subject0 term1", "never seen", *ODD_TEXTS]
+    texts += [" ".join(prose(i % 5, 60).split()[i % 7 :]) for i in range(30)]
+    docs, target = documents(texts), [i for i in range(len(texts)) if i < 6 or i % 3 == 0]
     got = []
-    for share in (language_model.COMMON_SHARE, 0.1, 2.0):  # nearly all, few and no words are looked up without a join
-        monkeypatch.setattr(language_model, "COMMON_SHARE", share)
-        model = language_model.fit(docs, docs.where("doc_id < 6"))
-        got.append({r.doc_id: tuple(r) for r in language_model.scored(docs, model).collect()})
+    for size in (language_model.BLOCK_BYTES, 100_000, 7_000):  # from one block and shard to hundreds
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        monkeypatch.setattr(language_model, "SHARD_BYTES", size)
+        got.append(sorted(tuple(r) for r in language_model.scored(docs, F.expr("doc_id < 6 or doc_id % 3 = 0")).collect()))
     assert got[0] == got[1] == got[2] and len(got[0]) == len(texts)
-    counts = [Counter(w for t in own for w in t.split()) for own in (texts, texts[:6])]
-    known = {w for w, n in counts[0].items() if n > 1}
-    for loss, own, count in zip(got[0][0][2:4], (texts, texts[:6]), counts, strict=True):
-        share = (count["subject0"] + 1) / (count.total() + len(known) + 1), (count["term0"] + 1) / (count.total() + len(known) + 1)
-        starts = sum(t.startswith("subject0 ") for t in own) / len(own), 2 / count["subject0"]
-        want = -sum(math.log(0.7 * c + 0.3 * s) for c, s in zip(starts, share, strict=True)) / 2
-        assert abs(loss - want) < 1e-6
+    for place, learned in ((2, range(len(texts))), (3, target)):
+        want = plain_losses(texts, learned)
+        assert max(abs(r[place] - w) for r, w in zip(got[0], want, strict=True)) < 1e-6
 
 
 def test_measures_equal_plain_counts(documents, prose):
