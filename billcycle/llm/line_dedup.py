@@ -4,8 +4,9 @@ The index is exact: a table logs which document brought or took which line.
 A line stands there as a 128-bit hash of its key, the line without white
 space at its ends and with A-Z lower-cased. Beside it, sharded cuckoo filters hold every
 key in about two bytes. When documents arrive, their keys meet the filters
-first, and only those that may be known are looked up in the exact table. So
-a new batch costs what the batch is worth, not what the corpus is.
+first, and only those that may be known are looked up in the exact table. Each
+change also brings the table of shared lines up to date, for the lines that
+it touches, so that nothing has to be counted anew over the whole corpus.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ LEAST_LENGTH = 10
 KEYS_PER_SHARD = 1 << 17
 KEY = ["key_a", "key_b"]
 _KEYS = "doc_id bigint, key_a bigint, key_b bigint"
+_SHARED = "key_a bigint, key_b bigint, documents bigint, first_id bigint"
 _FILTERS = "shard int, filter binary"
 
 
@@ -40,27 +42,34 @@ class LineIndex:
     def __init__(self, spark: SparkSession, path: str | None = None, version: int = 0) -> None:
         self.spark, self.path, self.version = spark, path or work_folder(spark, "lines"), version
 
-    def insert(self, docs: DataFrame) -> None:
-        """Add documents (`doc_id`, `text`) that the index doesn't hold."""
-        coming = self._log(docs, 1)
-        keys = coming.select(*KEY).distinct()
-        if self.version:
-            known = self._maybe_known(keys)
-            held = self._held(self._changes().join(known, KEY, "left_semi"))
-            keys = keys.join(held, KEY, "left_anti")
-        self._publish(keys, 1)
+    def insert(self, docs: DataFrame, parts: int = 1) -> None:
+        """Add documents (`doc_id`, `text`) that the index doesn't hold, in
+        `parts` steps, each of which keeps what the ones before it have done."""
+        if parts > 1:
+            for part in range(parts):
+                self.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part))
+            return
+        coming = saved(_counted(self._log(docs, 1)), "coming")
+        if not self.version:
+            self._publish(coming, coming, 1)
+            return
+        known = saved(self._maybe_known(coming.select(*KEY)), "known")
+        held = saved(self._held(self._changes().join(known, KEY, "left_semi")), "held")
+        both = coming.unionByName(held).groupBy(*KEY)
+        self._publish(both.agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id")), coming.join(held, KEY, "left_anti"), 1)
 
     def delete(self, docs: DataFrame) -> None:
         """Take out documents, given as they were inserted."""
         going = self._log(docs, -1)
         keys = going.select(*KEY).distinct()
-        left = self._held(self._changes().unionByName(going).join(keys, KEY, "left_semi"))
-        self._publish(keys.join(left, KEY, "left_anti"), -1)
+        left = self._held(self._changes().unionByName(going).join(keys, KEY, "left_semi"), gone=True)
+        left = saved(keys.join(left, KEY, "left"), "left")
+        self._publish(left, left.where("documents is null"), -1)
 
     def shared_lines(self) -> DataFrame:
         """Lines that two or more documents hold: `key_a`, `key_b`, `documents`
         (how many) and `first_id`, the smallest of them."""
-        return self._held(self._changes()).where("documents > 1")
+        return self.spark.read.schema(_SHARED).parquet(f"{self.path}/shared-{self.version}")
 
     def _log(self, docs: DataFrame, change: int) -> DataFrame:
         path = f"{self.path}/changes-{self.version + 1}"
@@ -72,13 +81,11 @@ class LineIndex:
         paths = [f"{self.path}/changes-{v}" for v in range(1, self.version + 1)]
         return self.spark.read.schema(f"{_KEYS}, change int").parquet(*paths)
 
-    def _held(self, changes: DataFrame) -> DataFrame:
+    def _held(self, changes: DataFrame, gone: bool = False) -> DataFrame:
         """The exact reference counts that a part of the log leads to."""
-        if self.version > 1:  # a document may have come and gone
+        if gone or self.version > 1:  # a document may have come and gone
             changes = changes.groupBy(*KEY, "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
-        return changes.groupBy(*KEY).agg(F.sum("change").alias("documents"), F.min("doc_id").alias("first_id")).where(
-            "documents > 0"
-        )
+        return _counted(changes)
 
     def _filters(self) -> DataFrame:
         return self.spark.read.schema(_FILTERS).parquet(f"{self.path}/filters-{self.version}")
@@ -92,14 +99,18 @@ class LineIndex:
     def _maybe_known(self, keys: DataFrame) -> DataFrame:
         return self._by_shard(keys).applyInArrow(_known, "key_a bigint, key_b bigint")
 
-    def _publish(self, keys: DataFrame, change: int) -> None:
-        """Write the next version's filters: the last ones with `keys` added or removed."""
-        filters = None
+    def _publish(self, counts: DataFrame, keys: DataFrame, change: int) -> None:
+        """Write the next version: the last one's shared lines with those in `counts`
+        brought up to date, and its filters with `keys` added or removed."""
+        shared, filters, keys = counts.where("documents > 1"), None, keys.select(*KEY)
         if self.version:
+            shared = shared.unionByName(self.shared_lines().join(counts, KEY, "left_anti"))
             filters = saved(self._by_shard(keys).applyInArrow(_adds if change > 0 else _removes, _FILTERS), "filters")
+        shared.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path}/shared-{self.version + 1}")
         self.version += 1
         if filters is None or filters.where("filter is null").count():  # new, or a shard is full
-            keys = self._held(self._changes()).select(*KEY)
+            if filters is not None:
+                keys = self._held(self._changes()).select(*KEY)
             shards = max(math.ceil(keys.count() / KEYS_PER_SHARD), 1)
             every = self.spark.range(shards).select(F.col("id").cast("int").alias("shard"))
             sharded = keys.withColumn("shard", F.pmod("key_b", F.lit(shards)).cast("int")).groupBy("shard")
@@ -107,6 +118,11 @@ class LineIndex:
         filters.write.mode("overwrite").parquet(f"{self.path}/filters-{self.version}")
 
 
+def _counted(held: DataFrame) -> DataFrame:
+    """How many documents hold each line, and the smallest of them."""
+    return held.groupBy(*KEY).agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+
+
 def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """`docs` with each line that several documents of `index` hold dropped
     from all but the one with the smallest doc_id, and two more columns:
@@ -117,7 +133,7 @@ def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     Needs a unique `doc_id`; other columns are returned as they are, but for
     those named like the two new ones, which these replace.
     """
-    shared = saved(index.shared_lines(), "shared-lines")  # written, so that Spark can split a line that many documents hold
+    shared = index.shared_lines()
     held = index.spark.read.schema(_KEYS).parquet(*[f"{index.path}/changes-{v}" for v in range(1, index.version + 1)])
     drops = (
         held.join(shared, KEY)

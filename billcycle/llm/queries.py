@@ -57,7 +57,7 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Every document's lines before and after those are dropped that an earlier document has."""
     docs = _table(spark, source, "documents").select("doc_id", "text")
     index = LineIndex(spark)
-    index.insert(docs)
+    index.insert(docs, parts=2)  # the second half only looks up lines that the first half's filters may know
     left = without_shared_lines(docs, index)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 

@@ -109,6 +109,11 @@ def test_documents_come_and_go(spark, documents):
     check(list(texts))
     index.delete(docs.where("doc_id in (0, 3)"))
     check([i for i in texts if i not in (0, 3)])
+    in_parts = LineIndex(spark)
+    in_parts.insert(docs, parts=3)
+    in_parts.delete(docs.where("doc_id in (0, 3)"))
+    assert in_parts.version == 4
+    assert sorted(in_parts.shared_lines().collect()) == sorted(index.shared_lines().collect()) != []
     again = LineIndex(spark, index.path, index.version)
     again.insert(docs.where("doc_id = 0"))
     index = again
