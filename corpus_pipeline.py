@@ -30,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has; those with nothing else go."""
     index = LineIndex(spark)
-    index.insert(docs)
+    index.insert(docs, parts=2)
     left = without_shared_lines(docs, index).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
