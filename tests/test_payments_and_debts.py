@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from time import process_time
 
 import pytest
 
@@ -13,7 +14,7 @@ from billcycle import jobs
 from billcycle.plans.debts import oldest_debt_first
 from billcycle.plans.line_changes import SAME_LINE
 from billcycle.plans.payment_checks import payment_origin_chains, suspected_double_payments
-from billcycle.plans.suspense import payment_subset_match
+from billcycle.plans.suspense import payment_subset_match, subsets
 from billcycle.plans.table_digests import differing_keys, differing_ranges, range_digests
 from billcycle.sources.schema import BILLING_SCHEMAS
 from billcycle.sources.tables import load_billing_tables
@@ -149,6 +150,15 @@ def test_suspense_is_matched_whenever_a_set_fits(spark, ledger):
             assert sum(balance[k] for k in got[i]) == float(amount)
 
 
+def test_many_installments_and_a_sum_that_none_have():
+    numbers = [2 * (k % 9_000 + 1) for k in range(30_000)]
+    started = process_time()
+    found = subsets(numbers, {999_998, 999_999})
+    assert process_time() - started < 5
+    assert set(found) == {999_998} and len(set(found[999_998])) == len(found[999_998])
+    assert sum(numbers[k] for k in found[999_998]) == 999_998
+
+
 def test_sketches_give_amounts_near_the_asked_rank(spark, small_tables, scratch_dir):
     lines = spark.read.parquet(f"{small_tables}/issued_invoice_lines.parquet").where("invoice_date is not null and invoice_amount is not null")
     months: dict = {}
