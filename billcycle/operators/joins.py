@@ -7,20 +7,21 @@ first projected to side-qualified names: `item_*` for the bill item,
 for the write-off. Projecting early also prunes the Parquet scans to the
 columns a rule needs.
 
-Joins to `runs` are equi-joins on the account and come last: with several
-periods a row is multiplied only after the other joins, and only if it passes
-the period's tests, which Spark makes part of that join. With a single
-literal period Catalyst folds the bounds and pushes them to the scans. A hot
-account (one account owning a large share of rows) meets exactly one run row
-per period, which adaptive skew-join handling splits across tasks.
+Joins to `runs` are equi-joins on the account. With packed runs a row is
+multiplied only after all joins, and only if it passes the period's tests. With
+a single literal period Catalyst folds the bounds and pushes them to the scans.
+Installments, the largest table, are joined once, by item: what their items,
+terms and runs add is put together before, and as the rows of a very large
+account are dealt out by item, no task gets all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billcycle.functions.codes import norm_code, receivable_source_type
+from billcycle.operators.runs import PERIODS, each_period, join_runs
 from billcycle.sources.tables import BillingTables
 
 
@@ -108,14 +109,34 @@ def installment_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     Inner joins throughout: an installment whose item is on another account,
     or whose item has no term, gives no row. Repeated installment rows stay.
     """
-    s = schedules_side(t)
+    return each_period(installments_of_runs(t, runs))
+
+
+def installments_of_runs(t: BillingTables, runs: DataFrame, by_item: DataFrame | None = None) -> DataFrame:
+    """`installment_join` with the runs as they are given, packed or not.
+
+    `by_item` adds columns to items it has a row for, by `of_item_id` and `of_account_id`.
+    With packed runs, `is_single` says that no other row has the same installment.
+    """
     i = items_side(t)
-    with_item = s.join(
-        i, (s["schedule_item_id"] == i["item_id"]) & (s["schedule_account_id"] == i["item_account_id"])
-    )
     terms = terms_side(t)
-    with_term = with_item.join(terms, with_item["item_term_id"] == terms["term_id"])
-    return with_term.join(runs, with_term["schedule_account_id"] == runs["run_account_id"])
+    with_term = i.join(terms, i["item_term_id"] == terms["term_id"])
+    billed = with_term.join(runs, with_term["item_account_id"] == runs["run_account_id"])
+    if by_item is not None:
+        same = (billed["item_id"] == by_item["of_item_id"]) & (billed["item_account_id"] == by_item["of_account_id"])
+        billed = billed.join(by_item, same, "left").drop("of_item_id", "of_account_id")
+    s = schedules_side(t)
+    if PERIODS in runs.columns:
+        # counted in the order in which the rows are joined, so at no further shuffle
+        place = ["schedule_item_id", "schedule_account_id"]
+        s = s.repartition(*place).withColumn("s_rows", F.count("*").over(Window.partitionBy(*place, "schedule_id")))
+        billed = billed.withColumn("i_rows", F.count("*").over(Window.partitionBy("item_id", "item_account_id")))
+    joined = s.join(
+        billed, (s["schedule_item_id"] == billed["item_id"]) & (s["schedule_account_id"] == billed["item_account_id"])
+    )
+    if PERIODS in runs.columns:
+        joined = joined.withColumn("is_single", (F.col("s_rows") == 1) & (F.col("i_rows") == 1)).drop("s_rows", "i_rows")
+    return joined
 
 
 def credit_join(t: BillingTables, runs: DataFrame, allocations: DataFrame | None = None) -> DataFrame:
@@ -136,7 +157,7 @@ def credit_join(t: BillingTables, runs: DataFrame, allocations: DataFrame | None
     with_sched = with_item.join(s, with_item["destination_id"] == s["schedule_id"])
     terms = terms_side(t)
     with_term = with_sched.join(terms, with_sched["schedule_term_id"] == terms["term_id"])
-    return with_term.join(runs, with_term["allocation_account_id"] == runs["run_account_id"])
+    return join_runs(with_term, runs, "allocation_account_id")
 
 
 def write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -157,7 +178,7 @@ def write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     with_item = matched.join(i, matched["schedule_item_id"] == i["item_id"])
     terms = terms_side(t)
     with_term = with_item.join(terms, with_item["item_term_id"] == terms["term_id"])
-    return with_term.join(runs, with_term["item_account_id"] == runs["run_account_id"])
+    return join_runs(with_term, runs, "item_account_id")
 
 
 def write_off_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -173,7 +194,7 @@ def write_off_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     with_item = matched.join(i, matched["schedule_item_id"] == i["item_id"])
     terms = terms_side(t)
     with_term = with_item.join(terms, with_item["wo_term_id"] == terms["term_id"])
-    return with_term.join(runs, with_term["item_account_id"] == runs["run_account_id"])
+    return join_runs(with_term, runs, "item_account_id")
 
 
 def charge_write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
@@ -181,7 +202,7 @@ def charge_write_off_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     ch = charges_side(t)
     w = write_offs_side(t).where(F.col("wo_source_type") == "CH")
     matched = ch.join(w, ch["charge_id"] == w["source_id"])
-    return matched.join(runs, matched["charge_account_id"] == runs["run_account_id"])
+    return join_runs(matched, runs, "charge_account_id")
 
 
 def charge_reversal_join(t: BillingTables, runs: DataFrame) -> DataFrame:

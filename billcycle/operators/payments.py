@@ -31,7 +31,7 @@ from billcycle.operators.predicates import (
     installment_allocation,
     transferred_out,
 )
-from billcycle.operators.runs import RUN_KEY, activity_envelope
+from billcycle.operators.runs import RUN_KEY, activity_envelope, join_runs
 from billcycle.sources.tables import BillingTables
 
 _ALLOCATION_OUT = ("allocation_id", "destination_id", "amount")
@@ -42,11 +42,9 @@ def transferred_allocations(t: BillingTables, runs: DataFrame) -> DataFrame:
     period: one row per (run, allocation)."""
     pa = t.payment_allocations
     expiring = pa.where(activity_envelope(runs, F.col("expired_at")))
-    transfers = expiring.join(runs, expiring["account_id"] == runs["run_account_id"]).where(
-        activity_in_period(F.col("expired_at"))
-        & transferred_out(F.col("expiration_reason"))
-        & F.col("transferred_from_id").isNotNull()
-    )
+    out = expiring.where(transferred_out(F.col("expiration_reason")) & F.col("transferred_from_id").isNotNull())
+    out = out.select("account_id", "expired_at", "transferred_from_id")
+    transfers = join_runs(out, runs, "account_id").where(activity_in_period(F.col("expired_at")))
     named = transfers.select(*RUN_KEY, F.col("transferred_from_id").alias("source_allocation_id")).distinct()
     sources = pa.where(installment_allocation(F.col("allocation_type"))).select(*_ALLOCATION_OUT)
     return named.join(sources, named["source_allocation_id"] == sources["allocation_id"]).select(
@@ -68,15 +66,13 @@ def period_payment_reversals(t: BillingTables, runs: DataFrame) -> DataFrame:
     payments first allocated to the run's account. GUIDs are given in their
     canonical spelling (upper case, no trailing spaces)."""
     p = t.payments.select("payment_id", "initial_account_id")
-    scoped = p.join(runs, p["initial_account_id"] == runs["run_account_id"])
     r = t.payment_reversals.where(activity_envelope(runs, F.col("created_at"))).select(
         F.col("payment_id").alias("reversed_payment_id"),
         norm_code("transaction_guid").alias("transaction_guid"),
         F.col("created_at"),
     )
-    hits = scoped.join(r, scoped["payment_id"] == r["reversed_payment_id"]).where(
-        activity_in_period(F.col("created_at"))
-    )
+    undone = p.join(r, p["payment_id"] == r["reversed_payment_id"])
+    hits = join_runs(undone, runs, "initial_account_id").where(activity_in_period(F.col("created_at")))
     return hits.select(*RUN_KEY, "payment_id", "transaction_guid").distinct()
 
 

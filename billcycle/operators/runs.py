@@ -18,6 +18,11 @@ Run columns:
   any other value empties the rules that test it.
 - `service_charge`: flat fee in whole currency units; no fee line when <= 0.
 - `run_ts`: the time the run is made, used as the fee's effective date.
+
+Runs for the same periods on every account can also be held packed: one row per
+account with its parameter sets in the array `run_periods`. `join_runs` and
+`each_period` give their rows; so several periods multiply neither the accounts
+nor the ledger on the way into a join.
 """
 
 from __future__ import annotations
@@ -45,6 +50,10 @@ RUN_COLS: tuple[str, ...] = (
 )
 
 
+#: Holds the parameter sets of packed runs.
+PERIODS = "run_periods"
+
+
 @dataclass(frozen=True)
 class InvoiceParams:
     """Parameters of one billing period. Times are rounded to the minute."""
@@ -103,6 +112,25 @@ def invoice_runs(accounts: DataFrame, params: InvoiceParams | Iterable[InvoicePa
     return out
 
 
+def packed_runs(accounts: DataFrame, sets: Iterable[InvoiceParams]) -> DataFrame:
+    """The runs of `invoice_runs`, packed: one row per distinct account."""
+    periods = F.array(*[F.struct(*_param_columns(p, k)) for k, p in enumerate(sets)])
+    ids = accounts.select(F.col("account_id").alias("run_account_id")).where("run_account_id is not null").distinct()
+    return ids.select("run_account_id", periods.alias(PERIODS))
+
+
+def each_period(df: DataFrame) -> DataFrame:
+    """`df` with a row for each of its runs' periods, if these are packed."""
+    if PERIODS not in df.columns:
+        return df
+    return df.select(*[c for c in df.columns if c != PERIODS], F.inline(PERIODS))
+
+
+def join_runs(df: DataFrame, runs: DataFrame, account: str) -> DataFrame:
+    """Rows of `df` with every run of the account in the column `account`."""
+    return each_period(df.join(runs, df[account] == runs["run_account_id"]))
+
+
 def runs_from_frame(df: DataFrame) -> DataFrame:
     """Runs given as a table with per-account parameters (`account_id` and the
     other run columns); period times are rounded to the minute."""
@@ -130,6 +158,11 @@ def known_runs(runs: DataFrame, accounts: DataFrame) -> DataFrame:
 def _period_span(runs: DataFrame) -> tuple[Column, Column]:
     """The earliest L and the latest I over all runs, as scalar subqueries
     over `runs` that Spark evaluates once per query."""
+    if PERIODS in runs.columns:
+        runs = runs.select(
+            F.array_min(f"{PERIODS}.last_invoice_date").alias("last_invoice_date"),
+            F.array_max(f"{PERIODS}.invoice_date").alias("invoice_date"),
+        )
     return (
         runs.select(F.min("last_invoice_date")).scalar(),
         runs.select(F.max("invoice_date")).scalar(),
@@ -151,11 +184,20 @@ def due_envelope(runs: DataFrame, c: Column) -> Column:
     return (c > lo) & (c <= hi)
 
 
+def last_invoice_of_any(df: DataFrame) -> Column:
+    """The latest L of the runs on a row of `df`, whose runs may be packed."""
+    return F.array_max(f"{PERIODS}.last_invoice_date") if PERIODS in df.columns else F.col("last_invoice_date")
+
+
 def due_not_before_periods(runs: DataFrame, c: Column) -> Column:
     """True when the due time `c` is not before the earliest L or I of any
     run: a pre-filter for rules that bill only installments due from the
     last invoice date on."""
-    lo = runs.select(F.min(F.least("last_invoice_date", "invoice_date"))).scalar()
+    if PERIODS in runs.columns:
+        earliest = F.least(*[F.array_min(f"{PERIODS}.{bound}") for bound in ("last_invoice_date", "invoice_date")])
+    else:
+        earliest = F.least("last_invoice_date", "invoice_date")
+    lo = runs.select(F.min(earliest)).scalar()
     return c >= lo
 
 

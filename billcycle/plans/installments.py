@@ -23,15 +23,17 @@ write-offs and credits, but bills the scheduled-less-redistributed amount.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.functions.codes import norm_code
-from billcycle.functions.money import billable_amount, money, open_amount, sum_money
+from billcycle.functions.money import billable_amount, money, open_amount
 from billcycle.operators import predicates as p
-from billcycle.operators.joins import installment_join
+from billcycle.operators.joins import installments_of_runs
 from billcycle.operators.payments import payment_adjustments
-from billcycle.operators.runs import RUN_KEY
+from billcycle.operators.runs import RUN_KEY, each_period, last_invoice_of_any
 from billcycle.operators.tagging import select_tests, tag_rules
 from billcycle.sources.tables import BillingTables
 
@@ -68,7 +70,7 @@ def _group_keys() -> list[Column | str]:
         *RUN_KEY,
         "schedule_id",
         "item_id",
-        F.col("schedule_account_id").alias("account_id"),
+        F.col("item_account_id").alias("account_id"),
         F.col("item_term_id").alias("policy_term_id"),
         "policy_reference",
         "installment_date",
@@ -92,51 +94,70 @@ def installment_rows(
     redistributed, open_balance.
     """
     tests = select_tests(installment_tests(), rules)
+    reduced = "R03" in tests
+    rows = installments_of_runs(t, runs, _adjustments_by_item(t, runs) if reduced else None)
     # every rule bills what was never invoiced or was due by the last invoice:
     # said on its own, this reaches the scan of the installments
-    billable = p.never_invoiced(F.col("first_invoice_id")) | p.due_by_last_invoice(F.col("installment_date"))
-    joined = installment_join(t, runs).where(p.not_manual(F.col("installment_type")) & billable)
-    tagged = tag_rules(joined, tests)
-    summed = tagged.groupBy(*_group_keys()).agg(
-        F.min(norm_code("schedule_transaction_type")).alias("code"),
-        sum_money(billable_amount()).alias("invoice_amount"),
-        sum_money(F.col("written_off_amount")).alias("written_off"),
-        sum_money(F.col("redistributed_amount")).alias("redistributed"),
-        sum_money(open_amount()).alias("open_balance"),
-    )
+    billable = p.never_invoiced(F.col("first_invoice_id")) | (F.col("installment_date") <= last_invoice_of_any(rows))
+    rows = rows.where(p.not_manual(F.col("installment_type")) & billable)
+    if "is_single" in rows.columns:
+        # most installments have one row: in each period that is the line, with nothing to group
+        single = tag_rules(each_period(rows.where("is_single")), tests)
+        single = single.select(*_group_keys(), *_amounts(reduced, _as_is, _as_is))
+        summed = single.unionByName(_summed(rows.where("not is_single"), tests, reduced))
+    else:
+        summed = _summed(rows, tests, reduced)
     if "R04" in tests:
         summed = summed.where((F.col("rule_id") != "R04") | (F.col("open_balance") > 0))
-    if "R03" in tests:
-        adj = payment_adjustments(t, runs).select(
-            F.col("run_account_id").alias("adj_run_account_id"),
-            F.col("run_period").alias("adj_run_period"),
-            F.col("destination_id").alias("adj_schedule_id"),
-            "transferred_amount",
-            "reversed_amount",
-        )
-        summed = summed.join(
-            adj,
-            (F.col("rule_id") == "R03")
-            & (summed["run_account_id"] == adj["adj_run_account_id"])
-            & (summed["run_period"] == adj["adj_run_period"])
-            & (summed["schedule_id"] == adj["adj_schedule_id"]),
-            "left",
-        )
+    if reduced:
         zero = F.lit(0).cast("decimal(19,4)")
-        summed = summed.withColumn(
-            "invoice_amount",
-            F.when(
-                F.col("rule_id") == "R03",
-                money(
-                    F.col("invoice_amount")
-                    - F.coalesce("transferred_amount", zero)
-                    - F.coalesce("reversed_amount", zero)
-                ),
-            ).otherwise(F.col("invoice_amount")),
-        ).drop("adj_run_account_id", "adj_run_period", "adj_schedule_id", "transferred_amount", "reversed_amount")
+        less = money(F.col("invoice_amount") - F.coalesce(_ADJUSTED[0], zero) - F.coalesce(_ADJUSTED[1], zero))
+        summed = summed.withColumn("invoice_amount", F.when(F.col("rule_id") == "R03", less).otherwise(F.col("invoice_amount")))
+        summed = summed.drop(*_ADJUSTED)
     return summed
 
 
+_ADJUSTED = ("transferred_amount", "reversed_amount")
+
+
+def _amounts(reduced: bool, total: Callable[[Column], Column], one: Callable[[Column], Column]) -> list[Column]:
+    """What a line is worked out from: `total` adds up rows, `one` chooses among them."""
+    amounts = {
+        "invoice_amount": billable_amount(),
+        "written_off": F.col("written_off_amount"),
+        "redistributed": F.col("redistributed_amount"),
+        "open_balance": open_amount(),
+    }
+    out = [one(norm_code("schedule_transaction_type")).alias("code"), *[money(total(c)).alias(name) for name, c in amounts.items()]]
+    if reduced:
+        own = F.filter("adjustments", lambda a: (a["run_period"] == F.col("run_period")) & (a["schedule_id"] == F.col("schedule_id")))
+        out += [one(F.when(F.col("rule_id") == "R03", F.get(own, F.lit(0))[c])).alias(c) for c in _ADJUSTED]
+    return out
+
+
+def _as_is(c: Column) -> Column:
+    return c
+
+
+def _summed(rows: DataFrame, tests: dict[str, Column], reduced: bool) -> DataFrame:
+    return tag_rules(each_period(rows), tests).groupBy(*_group_keys()).agg(*_amounts(reduced, F.sum, F.min))
+
+
+def _adjustments_by_item(t: BillingTables, runs: DataFrame) -> DataFrame:
+    """`payment_adjustments` of installments that can be carried over, in an
+    array for each item and account: few, so that they go to the installments
+    and not these, in every period, to them."""
+    adjusted = payment_adjustments(t, runs)
+    unbilled = t.item_schedules.where(p.never_invoiced(F.col("first_invoice_id")) & p.still_open(F.col("closed_indicator")))
+    places = unbilled.select("schedule_id", F.col("item_id").alias("of_item_id"), F.col("account_id").alias("of_account_id"))
+    placed = adjusted.join(
+        places, (adjusted["destination_id"] == places["schedule_id"]) & (adjusted["run_account_id"] == places["of_account_id"])
+    )
+    # a set, since installments delivered twice repeat their adjustments
+    each = F.collect_set(F.struct("schedule_id", "run_period", *_ADJUSTED))
+    return placed.groupBy("of_item_id", "of_account_id").agg(each.alias("adjustments"))
+
+
 _RULE_VIEW = (
     "account_id",
     "schedule_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billcycle.operators.runs import RUN_KEY, known_runs
+from billcycle.operators.runs import RUN_KEY, each_period, known_runs
 from billcycle.sources.tables import BillingTables
 
 FEE_REFERENCE = "18-999999999999999999"
@@ -19,7 +19,7 @@ FEE_REFERENCE = "18-999999999999999999"
 def service_charge_rows(t: BillingTables, runs: DataFrame) -> DataFrame:
     fee = F.col("service_charge").cast("decimal(19,4)")
     return (
-        known_runs(runs, t.billing_accounts)
+        each_period(known_runs(runs, t.billing_accounts))
         .where(F.col("service_charge") > 0)
         .select(
             *RUN_KEY,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billcycle.functions.money import money
 from billcycle.functions.times import ntz_literal
-from billcycle.operators.runs import InvoiceParams, invoice_runs
+from billcycle.operators.runs import InvoiceParams, each_period, packed_runs
 from billcycle.plans.invoice import invoice_lines
 from billcycle.sources.tables import BillingTables
 
@@ -50,21 +50,26 @@ def account_statement_history(t: BillingTables, sets: Sequence[InvoiceParams]) -
     """One row per account and cycle of `sets`, which follow on one another:
     the invoice's total, what it billed for the first time, payments received
     and reversed during the cycle, and the balance up to its end."""
-    runs = invoice_runs(t.billing_accounts, list(sets))
+    runs = packed_runs(t.billing_accounts, sets)
+    cycles = range(len(sets))
+    # an entry's cycles side by side: its lines of all cycles meet in one task
+    # already, so that few rows are left to shuffle
     entries = (
         invoice_lines(t, runs)
         .select("run_account_id", "run_period", *_entry(), "invoice_amount")
-        .groupBy("run_account_id", "run_period", "kind", "entry_id", "entry_schedule_id")
-        .agg(F.sum("invoice_amount").alias("amount"))
-    )
-    # an entry has a row for each cycle at most
-    entry = Window.partitionBy("run_account_id", "kind", "entry_id", "entry_schedule_id")
-    billed = entries.withColumn("first_period", F.min("run_period").over(entry)).select(
-        "run_account_id",
-        "run_period",
-        F.col("amount").alias("total"),
-        F.when(F.col("run_period") == F.col("first_period"), F.col("amount")).alias("new"),
+        .groupBy("run_account_id", "kind", "entry_id", "entry_schedule_id")
+        .agg(
+            F.min("run_period").alias("first_period"),
+            *[F.sum(F.when(F.col("run_period") == k, F.col("invoice_amount"))).alias(f"amount_{k}") for k in cycles],
+        )
     )
+    sums = [F.sum(f"amount_{k}").alias(f"total_{k}") for k in cycles]
+    sums += [F.sum(F.when(F.col("first_period") == k, F.col(f"amount_{k}"))).alias(f"new_{k}") for k in cycles]
+    each = [
+        F.struct(F.lit(k).cast("bigint").alias("run_period"), money(F.col(f"total_{k}")).alias("total"), money(F.col(f"new_{k}")).alias("new"))
+        for k in cycles
+    ]
+    billed = entries.groupBy("run_account_id").agg(*sums).select("run_account_id", F.inline(F.array(*each)))
     received = t.payments.select(
         F.col("initial_account_id").alias("run_account_id"),
         _cycle_of(F.col("received_at"), sets).alias("run_period"),
@@ -80,7 +85,7 @@ def account_statement_history(t: BillingTables, sets: Sequence[InvoiceParams]) -
     for more in (received, reversed_):
         events = events.unionByName(more.where("run_period is not null"), allowMissingColumns=True)
     # every account and cycle has a run, so those without events stay
-    events = events.unionByName(runs.select("run_account_id", "run_period"), allowMissingColumns=True)
+    events = events.unionByName(each_period(runs).select("run_account_id", "run_period"), allowMissingColumns=True)
     zero = F.lit(0).cast("decimal(19,4)")
     sums = events.groupBy("run_account_id", "run_period").agg(
         *[F.coalesce(money(F.sum(c)), zero).alias(c) for c in ("total", "new", "received", "reversed")]

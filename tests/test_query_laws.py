@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billcycle import jobs
-from billcycle.operators.runs import EXAMPLE_PERIOD, InvoiceParams, invoice_runs
+from billcycle.operators.runs import EXAMPLE_PERIOD, InvoiceParams, invoice_runs, packed_runs
 from billcycle.plans.cycles import cycle_params
 from billcycle.plans.installments import installment_rows
 from billcycle.plans.invoice import invoice_lines
@@ -243,3 +243,16 @@ def test_scans_get_the_period_and_invoicing_filters(spark, folder, capsys):
 
 def test_cycles_begin_at_the_end_of_shorter_months():
     assert [p.invoice_date.day for p in cycle_params(datetime(2024, 1, 31), 4)] == [29, 31, 30, 31]
+
+
+def test_packed_runs_bill_what_single_runs_bill(spark, small_tables):
+    t = load_billing_tables(spark, small_tables)
+    # made up for the test: some installments come again, open or closed
+    again = t.item_schedules.where("schedule_id % 5 = 0").withColumn("closed_indicator", F.expr("if(schedule_id % 2 = 0, 'N', 'Y')"))
+    t = t.replace(item_schedules=t.item_schedules.unionByName(again))
+    sets = cycle_params(datetime(2024, 1, 6), 3)
+    packed = packed_runs(t.billing_accounts, sets)
+    assert packed.count() == t.billing_accounts.count()  # however many periods there are
+    lines = [Counter(map(tuple, invoice_lines(t, r).collect())) for r in (packed, invoice_runs(t.billing_accounts, sets))]
+    assert lines[0] == lines[1]
+    assert {line[1] for line in lines[0]} == {0, 1, 2}
