@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.functions.money import money
-from billcycle.operators.runs import InvoiceParams, invoice_runs
+from billcycle.operators.runs import InvoiceParams, packed_runs
 from billcycle.plans.invoice import invoice_lines
 from billcycle.sources.tables import BillingTables
 
@@ -23,7 +23,7 @@ SWITCHED_RULES = ("R01", "R05", "R07", "R09")
 
 def pending_cancel_what_if(t: BillingTables, params: InvoiceParams) -> DataFrame:
     sets = [params.with_switch(v) for v in SWITCH_VALUES[:2]]
-    runs = invoice_runs(t.billing_accounts, sets)
+    runs = packed_runs(t.billing_accounts, sets)
     lines = invoice_lines(t, runs)
     aggs = []
     for v in SWITCH_VALUES:
