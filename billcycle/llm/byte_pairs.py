@@ -2,24 +2,24 @@
 
 Each task cuts its texts into pieces by the vocabulary's split pattern and
 numbers the distinct pieces of about 32 MB of text at a time. Only those
-become token ids, by an expression that Spark evaluates on arrays: it starts
-from the ids of a piece's bytes and keeps joining the neighbours that make the
-token of lowest rank. The texts are then put together from their pieces'
-numbers. Nothing is shuffled, and no dictionary grows with the corpus.
+become token ids: starting from the ids of their bytes, each round joins, in
+many pieces at once, the neighbours that make a piece's token of lowest rank.
+The texts are then put together from their pieces' numbers. Nothing is
+shuffled, and no dictionary grows with the corpus.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billcycle.llm.words import in_slices
@@ -28,10 +28,11 @@ from billcycle.llm.words import in_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_BYTES = 32 << 20
-_ROWS = 50_000
-#: Pieces of more tokens than this are long.
-_LONG = 100
-_ALL = 1 << 30  # more than an array holds
+#: Bytes of pieces that are joined in the same rounds: few enough for a processor's cache.
+_ROUND_BYTES = 1 << 17
+#: Stands before each piece and joins nothing.
+_BEGIN = -1
+_NO_RANK = np.iinfo(np.int32).max
 
 
 def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -43,12 +44,10 @@ def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
     Null and empty texts have no ids; repeated rows and ids stay.
     """
     ranks = _ranks(ranks_file)
-    byte_ids = [ranks[bytes([b])] for b in range(256)]
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        partial(_numbered_pieces, byte_ids=byte_ids), "doc_id bigint, pieces array<int>, ids array<int>"
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        partial(_ids_of, byte_ids=byte_ids, joins=_sorted_joins(_joins(ranks))), "doc_id bigint, ids array<int>"
     )
-    merged = rows.select("doc_id", "pieces", _merged(F.col("ids"), _joins(ranks)).alias("ids"))
-    return merged.mapInArrow(_put_together, "doc_id bigint, ids array<int>")
 
 
 def decoded(tokens: DataFrame, ranks_file: str) -> DataFrame:
@@ -81,82 +80,61 @@ def _joins(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
     return found
 
 
-def _table(joins: dict[tuple[int, int], int]) -> tuple[list[int], list[int], list[int]]:
-    """`joins` as three lists: b's entry for a is at place `start[a] + b`, if `owner` there is a.
-    Spark searches a map from its beginning; these it reads at once."""
-    rows: dict[int, list[int]] = {}
-    for a, b in joins:
-        rows.setdefault(a, []).append(b)
-    start = np.zeros(max(map(max, joins), default=0) + 1, np.int64)
-    taken = np.zeros(8 * len(start) + 8, bool)
-    alone = [(a, b[0]) for a, b in rows.items() if len(b) == 1]
-    for a, others in sorted(((a, np.sort(b)) for a, b in rows.items() if len(b) > 1), key=lambda row: -len(row[1])):
-        for begin in count(0, 2000):
-            free = np.flatnonzero(~taken[begin : begin + 2000]) + begin - others[0]
-            fits = np.flatnonzero(~taken[free[:, None] + others].any(axis=1))
-            if len(fits):
-                start[a] = free[fits[0]]
-                break
-        taken[start[a] + others] = True
-    for (a, b), place in zip(alone, np.flatnonzero(~taken).tolist(), strict=False):
-        start[a], taken[place] = place - b, True
-    size = int(np.flatnonzero(taken).max(initial=0)) + 1
-    owner, value = np.full(size, -1), np.full(size, -1)
-    for (a, b), joined in joins.items():
-        owner[start[a] + b], value[start[a] + b] = a, joined
-    return start.tolist(), owner.tolist(), value.tolist()
+def _sorted_joins(joins: dict[tuple[int, int], int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of tokens as one number, ascending, and what it makes. The last stands for no pair."""
+    pairs = sorted((a << 32 | b, made) for (a, b), made in joins.items())
+    pairs.append((np.iinfo(np.int64).max, _NO_RANK))
+    return np.array([pair for pair, _ in pairs]), np.array([made for _, made in pairs], np.int32)
 
 
-def _literal(numbers: list[int]) -> Column:
-    """An array of numbers that Spark works out once, when it plans."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")
+def _made(joins: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The token that each of `a` makes with its neighbour in `b`, or `_NO_RANK`."""
+    known, tokens = joins
+    pairs = a.astype(np.int64) << 32 | b
+    at = np.searchsorted(known, pairs)
+    return np.where(known[at] == pairs, tokens[at], _NO_RANK)
 
 
-def _merged(ids: Column, joins: dict[tuple[int, int], int]) -> Column:
-    """`ids`, the bytes' tokens, after all joins, lowest rank first.
+def _merged(ids: np.ndarray, lengths: np.ndarray, joins: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of the pieces after all joins, and for each piece where its own begin and how many they are.
 
-    The state holds the tokens after a sign that joins nothing, and what each
-    makes with the next one. A join changes that for its two neighbours only.
-    In long pieces all pairs of the same two tokens are joined at once.
+    `ids` has the bytes' tokens of all pieces end to end, `lengths` of them for
+    each. A token ranks above those it is made of; so all pairs of a piece's
+    lowest rank can be joined at once, from the left.
     """
-    # each literal stands in the plan once, however often it is used
-    table = F.array(F.struct(*[_literal(n).alias(name) for n, name in zip(_table(joins), ["start", "owner", "value"], strict=True)]))
-    return F.get(F.transform(table, lambda table: _folded(ids, table)), F.lit(0))
-
-
-def _folded(ids: Column, table: Column) -> Column:
-    def joined(a: Column, b: Column) -> Column:
-        place = F.array(F.get(table.start, a) + b)
-        return F.get(F.transform(place, lambda at: F.when(F.get(table.owner, at) == a, F.get(table.value, at))), F.lit(0))
-
-    def state(parts: Column, made: Column) -> Column:
-        return F.struct(parts.alias("parts"), made.alias("made"), F.array_min(made).alias("new"))
-
-    def options(parts: Column) -> Column:
-        return F.zip_with(parts, F.slice(parts, 2, F.size(parts)), joined)
-
-    def one(s: Column, at: Column) -> Column:
-        """Joins token number `at` and the next one."""
-        parts = F.concat(F.slice(s.parts, 1, at - 1), F.array(s.new), F.slice(s.parts, at + 2, _ALL))
-        beside = F.array(joined(F.get(s.parts, at - 2), s.new), joined(s.new, F.get(s.parts, at + 1)))
-        return state(parts, F.concat(F.slice(s.made, 1, at - 2), beside, F.slice(s.made, at + 2, _ALL)))
-
-    def every(s: Column, at: Column) -> Column:
-        """Joins all pairs like that at `at`, from the left."""
-        text = F.concat(F.lit("<"), F.array_join(s.parts.cast("array<string>"), "><"), F.lit(">"))
-        pair = F.concat(F.lit("<"), F.get(s.parts, at - 1), F.lit("><"), F.get(s.parts, at), F.lit(">"))
-        text = F.replace(text, pair, F.concat(F.lit("<"), s.new, F.lit(">")))
-        parts = F.split(F.btrim(text, F.lit("<>")), "><").cast("array<int>")
-        return F.get(F.transform(F.array(parts), lambda p: state(p, options(p))), F.lit(0))
-
-    def step(s: Column, _: Column) -> Column:
-        at = F.array(F.array_position(s.made, s.new).cast("int"))
-        after = F.transform(at, lambda at: F.when(F.size(s.parts) > _LONG, every(s, at)).otherwise(one(s, at)))
-        return F.when(s.new.isNull(), s).otherwise(F.get(after, F.lit(0)))
-
-    begin = F.concat(F.array(F.lit(-1)), ids)
-    merged = F.aggregate(F.slice(ids, 2, _ALL), state(begin, options(begin)), step, lambda s: F.slice(s.parts, 2, _ALL))
-    return F.when(F.size(ids) > 1, merged).otherwise(ids)
+    parts = np.insert(ids, np.cumsum(lengths) - lengths, _BEGIN)
+    made = _made(joins, parts, np.roll(parts, -1))
+    piece, sizes = np.arange(len(lengths)), lengths + 1
+    tokens, pieces, counts = [], [], []
+    while True:
+        lowest = np.minimum.reduceat(made, np.cumsum(sizes) - sizes)
+        goes_on = lowest != _NO_RANK
+        if not goes_on.all():
+            stays = np.repeat(goes_on, sizes)
+            tokens.append(parts[~stays])
+            pieces.append(piece[~goes_on])
+            counts.append(sizes[~goes_on])
+            if not goes_on.any():
+                break
+            parts, made, piece, sizes, lowest = parts[stays], made[stays], piece[goes_on], sizes[goes_on], lowest[goes_on]
+        own = np.repeat(np.arange(len(piece)), sizes)
+        at = np.flatnonzero(made == lowest[own])
+        follows = np.diff(at, prepend=-1) == 1
+        if follows.any():  # of three or more equal tokens, every second pair
+            nth = np.arange(len(at))
+            at = at[(nth - np.maximum.accumulate(np.where(follows, 0, nth))) % 2 == 0]
+        parts[at] = made[at]
+        sizes = sizes - np.bincount(own[at], minlength=len(piece))
+        stays = np.ones(len(parts), bool)
+        stays[at + 1] = False
+        parts, made = parts[stays], made[stays]
+        at -= np.arange(len(at))  # each join moves what follows up by one
+        made[at - 1] = _made(joins, parts[at - 1], parts[at])
+        made[at] = _made(joins, parts[at], parts.take(at + 1, mode="wrap"))
+    order, sizes = np.concatenate(pieces), np.concatenate(counts)
+    first, count = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    first[order], count[order] = np.cumsum(sizes) - sizes + 1, sizes - 1
+    return np.concatenate(tokens), first, count
 
 
 @cache
@@ -183,39 +161,52 @@ def _pieces(text: str) -> list[str]:
     return [text[m.start() : m.end()] for m in _CUT.finditer(text.translate(_disputed()))]
 
 
-_KINDS = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-
-
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
 
 
-def _numbered_pieces(batches: Iterator[pa.RecordBatch], byte_ids: list[int]) -> Iterator[pa.RecordBatch]:
-    """For each block of texts, a row for every distinct piece with its bytes'
-    ids, and then one for every text with its pieces' numbers."""
-    names, ids_of = ["doc_id", "pieces", "ids"], np.array(byte_ids, np.int32)
+def _ids_of(
+    batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray, joins: tuple[np.ndarray, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        numbers: dict[str, int] = {}
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__  # a new piece gets the next number
         texts = []
         for batch in block:
             for text in batch.column("text"):
                 pieces = _pieces(text.as_py() or "")
-                for piece in pieces:
-                    if piece not in numbers:
-                        numbers[piece] = len(numbers)
                 texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-        data = list(map(str.encode, numbers))
-        for i in range(0, len(data), _ROWS):
-            part = data[i : i + _ROWS]
-            ids = _lists(ids_of[np.frombuffer(b"".join(part), np.uint8)], np.fromiter(map(len, part), np.int64, len(part)))
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(part), _KINDS[0]), pa.nulls(len(part), _KINDS[1]), ids], names)
+        tokens, first, count = _tokens_of(list(map(str.encode, numbers)), byte_ids, joins)
         done = 0
         for batch in block:
             own = texts[done : done + batch.num_rows]
             done += batch.num_rows
-            pieces = _lists(np.concatenate(own), np.array(list(map(len, own))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pieces, pa.nulls(len(own), _KINDS[2])], names)
+            pieces = np.concatenate(own)
+            n = count[pieces]
+            ends = np.concatenate([[0], np.cumsum(n)])
+            places = np.arange(ends[-1]) + np.repeat(first[pieces] - ends[:-1], n)
+            lengths = np.diff(ends[np.concatenate([[0], np.cumsum(list(map(len, own)))])])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(tokens[places], lengths)], ["doc_id", "ids"])
+
+
+def _tokens_of(
+    pieces: list[bytes], byte_ids: np.ndarray, joins: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_merged` of any number of pieces, some at a time."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    ends = np.cumsum(lengths)
+    tokens, first, count = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    begin = held = 0
+    while begin < len(pieces):
+        end = max(int(np.searchsorted(ends, ends[begin] + _ROUND_BYTES)), begin + 1)
+        ids = byte_ids[np.frombuffer(b"".join(pieces[begin:end]), np.uint8)]
+        found, places, counts = _merged(ids, lengths[begin:end], joins)
+        tokens.append(found)
+        first.append(places + held)
+        count.append(counts)
+        begin, held = end, held + len(found)
+    return np.concatenate(tokens), np.concatenate(first), np.concatenate(count)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -230,38 +221,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield block
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of the lists end to end, and the lists' lengths."""
-    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-
-
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of every text, from the rows of its block's pieces before it."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    ids, first, lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        is_text = batch.column("pieces").is_valid().to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(np.diff(is_text)) + 1).tolist(), batch.num_rows]
-        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            if begin == end:
-                continue
-            rows = batch.slice(begin, end - begin)
-            if not is_text[begin]:
-                held.append(_flat(rows.column("ids")))
-                continue
-            if held:
-                ids, lengths = (np.concatenate(parts) for parts in zip(*held, strict=True))
-                first, held = np.cumsum(lengths) - lengths, []
-            for i in range(0, rows.num_rows, 500):
-                part = rows.slice(i, 500)
-                pieces, counts = _flat(part.column("pieces"))
-                n = lengths[pieces]
-                ends = np.concatenate([[0], np.cumsum(n)])
-                places = np.arange(ends[-1]) + np.repeat(first[pieces] - ends[:-1], n)
-                own = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(ids[places], own)], ["doc_id", "ids"])
-
-
 def _bytes_of(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     token = {rank: data for data, rank in _ranks(ranks_file).items()}
     for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -32,6 +33,18 @@ def test_ids_are_those_of_the_tokenizer(documents, prose):
     assert byte_pairs.encoded(documents(texts).where("false"), path).count() == 0
 
 
+def test_new_words_take_microseconds(documents):
+    """Hardly any word comes twice here, so nearly all must be put together from their bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=9)) for _ in range(50_000)) for _ in range(16)]
+    docs = documents(texts).coalesce(1)
+    byte_pairs.encoded(docs.limit(1), path).count()
+    begin = time.perf_counter()
+    assert byte_pairs.encoded(docs, path).selectExpr("sum(size(ids))").first()[0] > 800_000
+    assert time.perf_counter() - begin < 60
+
+
 def are_near(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
