@@ -11,6 +11,7 @@ from time import process_time
 import pytest
 
 from billcycle import jobs
+from billcycle.plans import reconciliation
 from billcycle.plans.debts import oldest_debt_first
 from billcycle.plans.line_changes import SAME_LINE
 from billcycle.plans.payment_checks import payment_origin_chains, suspected_double_payments
@@ -187,3 +188,15 @@ def test_digests_lead_to_the_rows_that_differ(spark):
     assert {tuple(r) for r in differing_keys(table, copy, ranges, "id").collect()} == want
     same = differing_ranges(range_digests(table, "id"), range_digests(table.repartition(3), "id"))
     assert differing_keys(table, table, same, "id").count() == 0
+
+
+def test_larger_ledgers_are_reconciled_in_more_tasks(ledger, monkeypatch):
+    monkeypatch.setattr(reconciliation, "_TASK_ROWS", 10)
+    rows = [{"schedule_id": i, "account_id": i % 7, "closed_to_cash_amount": Decimal(i % 3)} for i in range(90)]
+    paid = [{"allocation_id": i, "destination_id": i, "allocation_type": "IS", "amount": Decimal(1)} for i in range(0, 120, 2)]
+    others = dict.fromkeys(["credit_allocations", "write_offs", "write_off_reversals", "payment_reversals"], [])
+    found = reconciliation.installment_reconciliation(ledger(item_schedules=rows + rows[:5], payment_allocations=paid, **others))
+    assert found.rdd.getNumPartitions() == 10
+    want = {i: (i % 7 if i < 90 else None, (i % 3 if i < 90 else 0) - (i % 2 == 0 and 1)) for i in range(120) if i < 90 or i % 2 == 0}
+    got = {r.schedule_id: (r.account_id, r.cash_difference) for r in found.collect()}
+    assert got == {i: row for i, row in want.items() if row[1]}
