@@ -112,11 +112,14 @@ def installment_join(t: BillingTables, runs: DataFrame) -> DataFrame:
     return each_period(installments_of_runs(t, runs))
 
 
-def installments_of_runs(t: BillingTables, runs: DataFrame, by_item: DataFrame | None = None) -> DataFrame:
+def installments_of_runs(
+    t: BillingTables, runs: DataFrame, by_item: DataFrame | None = None, installments: DataFrame | None = None
+) -> DataFrame:
     """`installment_join` with the runs as they are given, packed or not.
 
     `by_item` adds columns to items it has a row for, by `of_item_id` and `of_account_id`.
-    With packed runs, `is_single` says that no other row has the same installment.
+    `installments` are those to join, with other columns than `schedules_side` or fewer rows.
+    With packed runs, `is_single` says that no other row of these has the same installment.
     """
     i = items_side(t)
     terms = terms_side(t)
@@ -125,7 +128,7 @@ def installments_of_runs(t: BillingTables, runs: DataFrame, by_item: DataFrame |
     if by_item is not None:
         same = (billed["item_id"] == by_item["of_item_id"]) & (billed["item_account_id"] == by_item["of_account_id"])
         billed = billed.join(by_item, same, "left").drop("of_item_id", "of_account_id")
-    s = schedules_side(t)
+    s = schedules_side(t) if installments is None else installments
     if PERIODS in runs.columns:
         # counted in the order in which the rows are joined, so at no further shuffle
         place = ["schedule_item_id", "schedule_account_id"]

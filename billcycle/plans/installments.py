@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from billcycle.functions.codes import norm_code
 from billcycle.functions.money import billable_amount, money, open_amount
 from billcycle.operators import predicates as p
-from billcycle.operators.joins import installments_of_runs
+from billcycle.operators.joins import installments_of_runs, schedules_side
 from billcycle.operators.payments import payment_adjustments
 from billcycle.operators.runs import RUN_KEY, each_period, last_invoice_of_any
 from billcycle.operators.tagging import select_tests, tag_rules
@@ -44,7 +44,7 @@ def installment_tests() -> dict[str, Column]:
     due = F.col("installment_date")
     status = F.col("term_status")
     hold = F.col("hold_type")
-    unbilled = p.never_invoiced(F.col("first_invoice_id"))
+    unbilled = F.col("is_unbilled")
     return {
         "R01": p.due_in_period(due)
         & p.pending_cancel_gate(status)
@@ -54,16 +54,36 @@ def installment_tests() -> dict[str, Column]:
         & p.due_by_last_invoice(due)
         & p.positive(F.col("item_amount")),
         "R03": p.due_by_last_invoice(due)
-        & p.still_open(F.col("closed_indicator"))
+        & F.col("can_be_carried")
         & unbilled
         & p.not_pending_cancel(status)
-        & p.not_reinstatement(F.col("schedule_transaction_type"))
-        & p.not_on_hold(hold)
-        & p.status_not_r(F.col("invoice_status")),
+        & p.not_on_hold(hold),
         "R04": p.due_after_invoice(due) & unbilled & p.cancelled(status) & p.not_on_hold(hold),
     }
 
 
+def _billed_side(t: BillingTables) -> DataFrame:
+    """What the rules need of the installments, worked out before these, the
+    largest table, are joined: fewer and shorter columns to shuffle."""
+    return schedules_side(t).where(p.not_manual(F.col("installment_type"))).select(
+        "schedule_id",
+        "schedule_item_id",
+        "schedule_account_id",
+        "installment_date",
+        norm_code("schedule_transaction_type").alias("schedule_code"),
+        p.never_invoiced(F.col("first_invoice_id")).alias("is_unbilled"),
+        (
+            p.still_open(F.col("closed_indicator"))
+            & p.not_reinstatement(F.col("schedule_transaction_type"))
+            & p.status_not_r(F.col("invoice_status"))
+        ).alias("can_be_carried"),
+        billable_amount().alias("billable"),
+        open_amount().alias("still_owed"),
+        "written_off_amount",
+        "redistributed_amount",
+    )
+
+
 def _group_keys() -> list[Column | str]:
     return [
         "rule_id",
@@ -95,11 +115,10 @@ def installment_rows(
     """
     tests = select_tests(installment_tests(), rules)
     reduced = "R03" in tests
-    rows = installments_of_runs(t, runs, _adjustments_by_item(t, runs) if reduced else None)
+    rows = installments_of_runs(t, runs, _adjustments_by_item(t, runs) if reduced else None, _billed_side(t))
     # every rule bills what was never invoiced or was due by the last invoice:
     # said on its own, this reaches the scan of the installments
-    billable = p.never_invoiced(F.col("first_invoice_id")) | (F.col("installment_date") <= last_invoice_of_any(rows))
-    rows = rows.where(p.not_manual(F.col("installment_type")) & billable)
+    rows = rows.where(F.col("is_unbilled") | (F.col("installment_date") <= last_invoice_of_any(rows)))
     if "is_single" in rows.columns:
         # most installments have one row: in each period that is the line, with nothing to group
         single = tag_rules(each_period(rows.where("is_single")), tests)
@@ -123,12 +142,12 @@ _ADJUSTED = ("transferred_amount", "reversed_amount")
 def _amounts(reduced: bool, total: Callable[[Column], Column], one: Callable[[Column], Column]) -> list[Column]:
     """What a line is worked out from: `total` adds up rows, `one` chooses among them."""
     amounts = {
-        "invoice_amount": billable_amount(),
+        "invoice_amount": F.col("billable"),
         "written_off": F.col("written_off_amount"),
         "redistributed": F.col("redistributed_amount"),
-        "open_balance": open_amount(),
+        "open_balance": F.col("still_owed"),
     }
-    out = [one(norm_code("schedule_transaction_type")).alias("code"), *[money(total(c)).alias(name) for name, c in amounts.items()]]
+    out = [one(F.col("schedule_code")).alias("code"), *[money(total(c)).alias(name) for name, c in amounts.items()]]
     if reduced:
         own = F.filter("adjustments", lambda a: (a["run_period"] == F.col("run_period")) & (a["schedule_id"] == F.col("schedule_id")))
         out += [one(F.when(F.col("rule_id") == "R03", F.get(own, F.lit(0))[c])).alias(c) for c in _ADJUSTED]
