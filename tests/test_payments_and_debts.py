@@ -13,7 +13,7 @@ import pytest
 from billcycle import jobs
 from billcycle.plans import reconciliation
 from billcycle.plans.debts import oldest_debt_first
-from billcycle.plans.line_changes import SAME_LINE
+from billcycle.plans.line_changes import SAME_LINE, invoice_line_changes
 from billcycle.plans.payment_checks import payment_origin_chains, suspected_double_payments
 from billcycle.plans.suspense import payment_subset_match, subsets
 from billcycle.plans.table_digests import differing_keys, differing_ranges, range_digests
@@ -200,3 +200,16 @@ def test_larger_ledgers_are_reconciled_in_more_tasks(ledger, monkeypatch):
     want = {i: (i % 7 if i < 90 else None, (i % 3 if i < 90 else 0) - (i % 2 == 0 and 1)) for i in range(120) if i < 90 or i % 2 == 0}
     got = {r.schedule_id: (r.account_id, r.cash_difference) for r in found.collect()}
     assert got == {i: row for i, row in want.items() if row[1]}
+
+
+def test_lines_are_counted_where_equal_ones_meet(spark, capsys):
+    """A count before that would keep nearly every line of a task in memory."""
+    runs = spark.createDataFrame([(1, 7, "2024-01-01"), (2, 7, "2024-02-01")], "run_id bigint, account_id bigint, invoice_date string")
+    rows = [(str(run), *[name] * len(SAME_LINE)) for run, name in [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "b"), (2, "c")]]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("run_id", *SAME_LINE)))
+    changes = invoice_line_changes(runs, lines.withColumn("run_id", lines.run_id.cast("bigint")))
+    assert {(r.run_id, r.rule_id, r.lines_before, r.lines_now) for r in changes.collect()} == {(2, "a", 2, 1), (2, "c", 0, 1)}
+    changes.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[-1].splitlines()
+    last = max(i for i, step in enumerate(final) if "HashAggregate" in step)
+    assert "Exchange" in final[last + 1]
